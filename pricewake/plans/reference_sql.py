@@ -1,0 +1,184 @@
+"""Plain DuckDB statements of what the named queries return.
+
+They are written the direct way (range joins, correlated counts, windows per
+event) so that they share no trick with the Spark plans, and the tests
+compare each query with its statement over the same Parquet tables, which
+are registered as views under their table names. ``BASE`` defines the shared
+silver tables and events as common table expressions.
+"""
+
+from __future__ import annotations
+
+# Shared common table expressions: silver bars, bar series, silver filings,
+# merged labels and events.
+BASE = r"""
+WITH
+bars_text AS (
+  SELECT regexp_replace(file_name, '\.csv$', '') AS symbol,
+         regexp_replace(bar_time, '^\s+|\s+$', '', 'g') AS s,
+         open, high, low, close, volume, ingest_seq
+  FROM price_bars),
+bars_parsed AS (
+  SELECT symbol,
+         CASE WHEN regexp_matches(s, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$')
+              THEN try_strptime(replace(substr(s, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS local_ts,
+         substr(s, 20) AS off,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume, ingest_seq
+  FROM bars_text),
+silver_bars AS (
+  SELECT symbol,
+         CAST(local_ts + to_minutes(-180 - CASE WHEN off = '' OR off = 'Z' THEN 0
+              ELSE (CASE WHEN substr(off, 1, 1) = '-' THEN -1 ELSE 1 END)
+                   * (CAST(substr(off, 2, 2) AS INT) * 60 + CAST(substr(off, 5, 2) AS INT)) END) AS TIMESTAMP) AS ts,
+         open, high, low, close, volume, ingest_seq
+  FROM bars_parsed WHERE local_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY ingest_seq DESC) = 1),
+bar_series AS (
+  SELECT symbol, ts, close FROM silver_bars WHERE close IS NOT NULL),
+filings_text AS (
+  SELECT *, regexp_replace(filed_at, '^\s+|\s+$', '', 'g') AS fa,
+         regexp_replace(reference_date, '^\s+|\s+$', '', 'g') AS rd,
+         regexp_replace(collected_at, '^\s+|\s+$', '', 'g') AS ca
+  FROM filing_records),
+silver_filings AS (
+  SELECT ingest_seq, company, trading_name,
+         regexp_replace(regexp_replace(issuer_code, '^\s+|\s+$', '', 'g'), '^0+', '') AS issuer_code,
+         category, subject, type, kind, status,
+         CAST(CASE WHEN regexp_matches(rd, '^\d{2}/\d{2}/\d{4}$') THEN try_strptime(rd, '%d/%m/%Y') END AS DATE) AS reference_day,
+         filed_at,
+         CAST(coalesce(
+           CASE WHEN regexp_matches(fa, '^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$') THEN try_strptime(fa, '%d/%m/%Y %H:%M') END,
+           CASE WHEN regexp_matches(fa, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$') THEN try_strptime(fa, '%Y-%m-%d %H:%M:%S') END
+         ) AS TIMESTAMP) AS filed_ts,
+         version, document_url, download_url, year, quarter,
+         CAST(CASE WHEN regexp_matches(ca, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$') THEN try_strptime(ca, '%Y-%m-%dT%H:%M:%S') END AS TIMESTAMP) AS collected_ts,
+         company_original
+  FROM filings_text
+  QUALIFY row_number() OVER (PARTITION BY document_url, filed_at, company ORDER BY ingest_seq DESC) = 1),
+labels_clean AS (
+  SELECT ingest_seq, event_id,
+         (error IS NULL AND sentiment IS NOT NULL) AS ok,
+         CASE WHEN error IS NULL AND sentiment IS NOT NULL THEN
+           CASE WHEN lower(regexp_replace(sentiment, '^\s+|\s+$', '', 'g')) IN ('positive', 'neutral', 'negative')
+                THEN lower(regexp_replace(sentiment, '^\s+|\s+$', '', 'g')) ELSE 'neutral' END END AS sentiment,
+         CASE WHEN error IS NULL AND sentiment IS NOT NULL THEN
+           CASE WHEN lower(regexp_replace(intensity, '^\s+|\s+$', '', 'g')) IN ('mild', 'moderate', 'severe')
+                THEN lower(regexp_replace(intensity, '^\s+|\s+$', '', 'g')) ELSE 'mild' END END AS intensity,
+         CASE WHEN error IS NULL AND sentiment IS NOT NULL THEN
+           CASE WHEN materiality IS NULL OR isnan(materiality) THEN 0.0
+                ELSE least(greatest(materiality, 0.0), 1.0) END END AS materiality,
+         text_source, has_text, error
+  FROM label_cache),
+labels_merged AS (
+  SELECT event_id, ok, sentiment, intensity, materiality, text_source, has_text, error, ingest_seq
+  FROM labels_clean
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ok DESC, ingest_seq DESC) = 1),
+comp AS (
+  SELECT regexp_replace(regexp_replace(issuer_code, '^\s+|\s+$', '', 'g'), '^0+', '') AS code,
+         symbol, regexp_replace(sector, '^\s+|\s+$', '', 'g') AS sector,
+         regexp_replace(name, '^\s+|\s+$', '', 'g') AS company_name
+  FROM companies),
+ev_text AS (
+  SELECT f.*, c.symbol, c.sector, c.company_name,
+         lower(strip_accents(f.category || ' ' || f.subject)) AS cat_text,
+         lower(strip_accents(f.subject || ' ' || f.category)) AS tone_text
+  FROM silver_filings f JOIN comp c ON f.issuer_code = c.code
+  WHERE f.filed_ts IS NOT NULL),
+ev_kw AS (
+  SELECT e.*,
+    coalesce((SELECT arg_min(k.rule, k.priority) FROM keyword_terms k
+              WHERE k.rule IN ('earnings', 'mna', 'dividends', 'guidance', 'regulatory', 'governance')
+                AND contains(e.cat_text, k.term)), 'operational') AS kw_category,
+    (SELECT count(DISTINCT k.term) FROM keyword_terms k WHERE k.rule = 'positive' AND contains(e.tone_text, k.term))
+    - (SELECT count(DISTINCT k.term) FROM keyword_terms k WHERE k.rule = 'negative' AND contains(e.tone_text, k.term)) AS tone_score,
+    (SELECT count(*) FROM keyword_terms k WHERE k.rule = 'strong' AND contains(e.tone_text, k.term)) AS strong_hits
+  FROM ev_text e),
+events_kw AS (
+  SELECT CASE WHEN coalesce(regexp_replace(document_url, '^\s+|\s+$', '', 'g'), '') <> '' THEN document_url
+              ELSE symbol || '_' || strftime(filed_ts, '%Y%m%d%H%M%S') END AS event_id,
+         symbol, sector, filed_ts AS event_ts, kw_category AS category,
+         CASE WHEN tone_score > 0 THEN 'positive' WHEN tone_score < 0 THEN 'negative' ELSE 'neutral' END AS kw_sentiment,
+         CASE WHEN strong_hits > 0 THEN 'severe'
+              WHEN kw_category IN ('earnings', 'mna', 'dividends', 'regulatory') THEN 'moderate' ELSE 'mild' END AS kw_intensity,
+         subject, ingest_seq, company, document_url, download_url, company_name
+  FROM ev_kw
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_seq) = 1),
+events AS (
+  SELECT e.event_id, e.symbol, e.sector, e.event_ts, e.category,
+         coalesce(l.sentiment, e.kw_sentiment) AS sentiment,
+         coalesce(l.intensity, e.kw_intensity) AS intensity,
+         coalesce(l.materiality, 0.0) AS materiality,
+         e.subject, e.ingest_seq, e.company, e.document_url, e.company_name
+  FROM events_kw e LEFT JOIN (SELECT * FROM labels_merged WHERE ok) l USING (event_id)),
+study_events AS (
+  SELECT * FROM events WHERE symbol IN (SELECT symbol FROM bar_series WHERE symbol <> '^MKTX')),
+idx_bars AS (SELECT ts, close AS m FROM bar_series WHERE symbol = '^MKTX'),
+aligned AS (
+  SELECT b.symbol, b.ts, b.close, i.m FROM bar_series b JOIN idx_bars i USING (ts) WHERE b.symbol <> '^MKTX'),
+est_win AS (
+  SELECT e.event_id, a.ts, a.close, a.m FROM study_events e JOIN aligned a
+    ON a.symbol = e.symbol AND a.ts >= e.event_ts - INTERVAL 60 DAY AND a.ts < e.event_ts),
+est_ret AS (
+  SELECT event_id,
+         ln(close) - ln(lag(close) OVER (PARTITION BY event_id ORDER BY ts)) AS y,
+         ln(m) - ln(lag(m) OVER (PARTITION BY event_id ORDER BY ts)) AS x
+  FROM est_win),
+est_fit AS (
+  SELECT event_id, count(x) AS n_ret, regr_slope(y, x) AS slope, var_pop(x) AS vx, avg(x) AS mx, avg(y) AS my
+  FROM est_ret WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY event_id),
+est_n AS (SELECT event_id, count(*) AS n_bars FROM est_win GROUP BY event_id),
+model AS (
+  SELECT e.event_id, e.symbol, e.event_ts, coalesce(n.n_bars, 0) AS n_bars,
+         CASE WHEN n.n_bars >= 30 AND f.n_ret >= 20 THEN
+           CASE WHEN f.vx = 0 OR f.slope IS NULL OR isnan(f.slope) THEN 0.0 ELSE f.slope END END AS beta,
+         f.mx, f.my
+  FROM study_events e LEFT JOIN est_n n USING (event_id) LEFT JOIN est_fit f USING (event_id)),
+model_ab AS (
+  SELECT event_id, symbol, event_ts, n_bars, my - beta * mx AS alpha, beta FROM model),
+bar_ord AS (
+  SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS o FROM bar_series),
+ev_pos AS (
+  SELECT e.event_id, e.symbol, e.event_ts,
+    (SELECT count(*) FROM bar_series b WHERE b.symbol = e.symbol AND b.ts < e.event_ts) AS s_lt,
+    (SELECT count(*) FROM bar_series b WHERE b.symbol = e.symbol AND b.ts <= e.event_ts) AS s_le,
+    (SELECT count(*) FROM bar_series b WHERE b.symbol = '^MKTX' AND b.ts < e.event_ts) AS m_lt,
+    (SELECT count(*) FROM bar_series b WHERE b.symbol = '^MKTX' AND b.ts <= e.event_ts) AS m_le
+  FROM study_events e),
+cars AS (
+  SELECT p.event_id, p.symbol, p.event_ts, m.n_bars, m.alpha, m.beta,
+    ln(s1.close / s0.close) - 1 * m.alpha - m.beta * ln(i1.close / i0.close) AS car_1,
+    ln(s6.close / s0.close) - 6 * m.alpha - m.beta * ln(i6.close / i0.close) AS car_6,
+    ln(s24.close / s0.close) - 24 * m.alpha - m.beta * ln(i24.close / i0.close) AS car_24
+  FROM ev_pos p JOIN model_ab m USING (event_id)
+  LEFT JOIN bar_ord s0 ON s0.symbol = p.symbol AND s0.o = p.s_lt
+  LEFT JOIN bar_ord s1 ON s1.symbol = p.symbol AND s1.o = p.s_le + 1
+  LEFT JOIN bar_ord s6 ON s6.symbol = p.symbol AND s6.o = p.s_le + 6
+  LEFT JOIN bar_ord s24 ON s24.symbol = p.symbol AND s24.o = p.s_le + 24
+  LEFT JOIN bar_ord i0 ON i0.symbol = '^MKTX' AND i0.o = p.m_lt
+  LEFT JOIN bar_ord i1 ON i1.symbol = '^MKTX' AND i1.o = p.m_le + 1
+  LEFT JOIN bar_ord i6 ON i6.symbol = '^MKTX' AND i6.o = p.m_le + 6
+  LEFT JOIN bar_ord i24 ON i24.symbol = '^MKTX' AND i24.o = p.m_le + 24)
+"""
+
+SILVER_BARS = BASE + "SELECT symbol, ts, open, high, low, close, volume, ingest_seq FROM silver_bars"
+BAR_SERIES = BASE + "SELECT symbol, ts, close FROM bar_series"
+DAILY_CLOSE = BASE + """
+SELECT symbol, CAST(ts AS DATE) AS day, arg_max(close, ts) AS close
+FROM silver_bars WHERE close IS NOT NULL GROUP BY 1, 2"""
+SILVER_FILINGS = BASE + "SELECT * FROM silver_filings"
+SANITIZE_LABELS = BASE + """
+SELECT ingest_seq, event_id, ok, sentiment, intensity, materiality, text_source, has_text, error
+FROM labels_clean"""
+MERGE_LABEL_CACHE = BASE + "SELECT * FROM labels_merged"
+PREPARE_EVENTS = BASE + """
+SELECT event_id, symbol, sector, event_ts, category, sentiment, intensity, materiality, subject, ingest_seq
+FROM events"""
+PENDING_LABELS = BASE + """
+SELECT event_id, symbol, event_ts, subject, coalesce(document_url, '') AS document_url
+FROM events_kw WHERE event_id NOT IN (SELECT event_id FROM labels_merged WHERE ok)"""
+MARKET_MODEL = BASE + "SELECT event_id, symbol, n_bars, alpha, beta FROM model_ab"
+ABNORMAL_RETURN_MARKET = BASE + "SELECT event_id, symbol, event_ts, car_1, car_6, car_24 FROM cars"
