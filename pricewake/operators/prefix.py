@@ -52,3 +52,22 @@ def running_totals(
             )
     drop = [c for c in out.columns if c.startswith("_in_") or c.startswith("_o_")] + ["_bkt"]
     return out.drop(*drop)
+
+
+def time_rank(df: DataFrame, ts_us_col: str, tiebreak: Sequence[str], bucket_width: int,
+              keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank`` (0-based) by (ts, tiebreak...) within ``keys`` (global if empty).
+
+    Rows are numbered inside time buckets and shifted by the row counts of the
+    earlier buckets, so no single task sorts the whole table.
+    """
+    d = df.withColumn("_bkt", F.floor(F.col(ts_us_col) / F.lit(bucket_width)).cast("long"))
+    part = [*keys, "_bkt"]
+    w = Window.partitionBy(*part).orderBy(ts_us_col, *tiebreak)
+    d = d.withColumn("_rn", F.row_number().over(w) - 1)
+    totals = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_cnt"))
+    wb = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_bkt").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offs = totals.select(*part, F.coalesce(F.sum("_cnt").over(wb), F.lit(0)).alias("_off"))
+    return (d.join(offs, part, "left").withColumn("rank", (F.col("_off") + F.col("_rn")).cast("long"))
+            .drop("_bkt", "_rn", "_off"))

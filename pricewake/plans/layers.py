@@ -81,3 +81,26 @@ def study_frame(run: Run) -> DataFrame:
     """Study events joined to their abnormal returns (event columns + CARs)."""
     ar = abnormal_returns(run).drop("symbol", "event_ts")
     return study_events(run).join(ar, "event_id", "inner")
+
+
+def thresholds(run: Run) -> DataFrame:
+    from pricewake.operators.history import dynamic_threshold
+    return run.table("thresholds", lambda: dynamic_threshold(study_frame(run), run.cfg))
+
+
+def targets(run: Run) -> DataFrame:
+    """Reaction target of every study event (null when unlabelled)."""
+    from pricewake.operators.history import reaction_target
+    return run.table("targets", lambda: reaction_target(abnormal_returns(run), thresholds(run)))
+
+
+def labelled(run: Run) -> DataFrame:
+    """Events with a non-null target, ranked in time order, with their splits."""
+    from pricewake.operators.splits import labelled_ranks, temporal_split
+
+    def build() -> DataFrame:
+        t = targets(run).filter(F.col("target").isNotNull())
+        ev = study_frame(run).drop("car_6")
+        return temporal_split(labelled_ranks(ev.join(t, "event_id", "inner"), run.cfg), run.cfg)
+
+    return run.table("labelled", build)

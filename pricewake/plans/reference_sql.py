@@ -182,3 +182,98 @@ SELECT event_id, symbol, event_ts, subject, coalesce(document_url, '') AS docume
 FROM events_kw WHERE event_id NOT IN (SELECT event_id FROM labels_merged WHERE ok)"""
 MARKET_MODEL = BASE + "SELECT event_id, symbol, n_bars, alpha, beta FROM model_ab"
 ABNORMAL_RETURN_MARKET = BASE + "SELECT event_id, symbol, event_ts, car_1, car_6, car_24 FROM cars"
+
+# Study events with their abnormal returns, thresholds, targets and splits.
+STUDY = BASE + r""",
+sf AS (
+  SELECT c.event_id, c.symbol, c.event_ts, c.car_1, c.car_6, c.car_24, e.category, e.sentiment, e.sector,
+         e.ingest_seq, e.intensity, e.materiality
+  FROM cars c JOIN events e USING (event_id)),
+thr AS (
+  SELECT a.event_id,
+    (SELECT count(b.car_6) FROM sf b WHERE b.symbol = a.symbol AND b.event_ts < a.event_ts) AS n_sym,
+    (SELECT stddev_samp(b.car_6) FROM sf b WHERE b.symbol = a.symbol AND b.event_ts < a.event_ts) AS sd_sym,
+    (SELECT count(b.car_6) FROM sf b WHERE b.event_ts < a.event_ts) AS n_all,
+    (SELECT stddev_samp(b.car_6) FROM sf b WHERE b.event_ts < a.event_ts) AS sd_all
+  FROM sf a),
+thresholds AS (
+  SELECT event_id, CASE WHEN n_sym >= 5 THEN sd_sym WHEN n_all >= 20 THEN sd_all END AS sigma,
+         1.5 * CASE WHEN n_sym >= 5 THEN sd_sym WHEN n_all >= 20 THEN sd_all END AS threshold
+  FROM thr),
+targets AS (
+  SELECT s.event_id, s.car_6, t.threshold,
+         CASE WHEN s.car_6 IS NULL OR t.threshold IS NULL THEN NULL
+              WHEN s.car_6 > t.threshold THEN 1 WHEN s.car_6 < -t.threshold THEN -1 ELSE 0 END AS target
+  FROM sf s JOIN thresholds t USING (event_id)),
+labelled AS (
+  SELECT s.*, t.target, CASE WHEN t.target <> 0 THEN 1 ELSE 0 END AS moved,
+         row_number() OVER (ORDER BY s.event_ts, s.event_id) - 1 AS rank,
+         count(*) OVER () AS n
+  FROM sf s JOIN targets t USING (event_id) WHERE t.target IS NOT NULL),
+splits AS (
+  SELECT *, CASE WHEN rank < floor(0.7 * n) THEN 'train'
+                 WHEN rank < floor(0.7 * n) + floor(0.15 * n) THEN 'validation' ELSE 'test' END AS split,
+            CASE WHEN rank < floor(0.85 * n) THEN 'train' ELSE 'test' END AS prod_split
+  FROM labelled)
+"""
+
+DYNAMIC_THRESHOLD = STUDY + "SELECT event_id, sigma, threshold FROM thresholds"
+REACTION_TARGET = STUDY + """
+SELECT event_id, car_6, threshold, target, CASE WHEN target IS NULL THEN NULL WHEN target <> 0 THEN 1 ELSE 0 END AS moved
+FROM targets"""
+SIMILAR_EVENT_MEAN = STUDY + """
+SELECT a.event_id, coalesce((SELECT avg(b.car_6) FROM sf b WHERE b.symbol = a.symbol AND b.category = a.category
+  AND b.sentiment = a.sentiment AND b.event_ts < a.event_ts), 0.0) AS similar_mean FROM sf a"""
+REACTION_VOLATILITY = STUDY + """
+SELECT a.event_id, CASE WHEN (SELECT count(b.car_6) FROM sf b WHERE b.symbol = a.symbol AND b.event_ts < a.event_ts) >= 3
+  THEN (SELECT stddev_samp(b.car_6) FROM sf b WHERE b.symbol = a.symbol AND b.event_ts < a.event_ts) ELSE 0.0 END
+  AS reaction_vol FROM sf a"""
+NEGATIVE_COUNT_12M = BASE + """
+SELECT a.event_id, (SELECT count(*) FROM events b WHERE b.symbol = a.symbol AND b.sentiment = 'negative'
+  AND b.event_ts >= a.event_ts - INTERVAL 365 DAY AND b.event_ts < a.event_ts) AS negative_12m FROM events a"""
+CATEGORY_SPEED_RECOVERY = STUDY + """,
+hist AS (
+  SELECT a.event_id,
+    (SELECT count(*) FROM sf b WHERE b.category = a.category AND b.event_ts < a.event_ts
+       AND b.car_1 IS NOT NULL AND b.car_6 IS NOT NULL AND b.car_24 IS NOT NULL) AS n_full,
+    (SELECT avg(abs(b.car_1) / abs(b.car_6)) FROM sf b WHERE b.category = a.category AND b.event_ts < a.event_ts
+       AND b.car_1 IS NOT NULL AND b.car_6 IS NOT NULL AND b.car_24 IS NOT NULL AND b.car_6 <> 0) AS speed,
+    (SELECT avg(b.car_24 / b.car_6) FROM sf b WHERE b.category = a.category AND b.event_ts < a.event_ts
+       AND b.car_1 IS NOT NULL AND b.car_6 IS NOT NULL AND b.car_24 IS NOT NULL AND b.car_6 <> 0) AS recovery
+  FROM sf a)
+SELECT event_id, CASE WHEN n_full >= 5 AND speed IS NOT NULL THEN speed ELSE 0.5 END AS speed,
+       CASE WHEN n_full >= 5 AND recovery IS NOT NULL THEN recovery ELSE 1.0 END AS recovery FROM hist"""
+TEMPORAL_SPLIT = STUDY + "SELECT event_id, rank, split, prod_split FROM splits"
+EXPANDING_FOLDS = STUDY + """,
+f AS (SELECT * FROM labelled, range(1, 5) r(fold))
+SELECT CAST(fold AS INT) AS fold, event_id,
+       CASE WHEN rank >= n - (5 - fold) * (n // 5) AND rank < n - (4 - fold) * (n // 5) THEN 'test' ELSE 'train' END AS role
+FROM f WHERE rank < n - (4 - fold) * (n // 5)"""
+CLASS_WEIGHTS = STUDY + """,
+c AS (SELECT target, count(*) AS cnt FROM labelled GROUP BY target)
+SELECT l.event_id, CAST(l.target AS INT) AS target,
+  (SELECT count(*) FROM labelled) * 1.0 / ((SELECT count(*) FROM c) * c.cnt) AS weight_3,
+  CASE WHEN l.moved = 1 THEN (SELECT count(*) FROM labelled WHERE moved = 0) * 1.0
+         / greatest((SELECT count(*) FROM labelled WHERE moved = 1), 1) ELSE 1.0 END AS weight_gate
+FROM labelled l JOIN c USING (target)"""
+REACTION_OVERVIEW = STUDY + """
+SELECT count(*) AS events, count(*) FILTER (WHERE target <> 0) AS moved,
+  round_even(100.0 * count(*) FILTER (WHERE target <> 0) / nullif(count(*), 0), 1) AS pct_moved,
+  count(*) FILTER (WHERE target = 1) AS ups, count(*) FILTER (WHERE target = 0) AS flats,
+  count(*) FILTER (WHERE target = -1) AS downs
+FROM labelled"""
+REACTION_BY_COMPANY = STUDY + """,
+g AS (SELECT symbol, count(*) AS events, count(*) FILTER (WHERE target <> 0) AS moved,
+        round_even(100.0 * count(*) FILTER (WHERE target <> 0) / count(*), 1) AS pct_moved,
+        count(*) FILTER (WHERE target = 1) AS ups, count(*) FILTER (WHERE target = -1) AS downs
+      FROM labelled GROUP BY symbol)
+SELECT *, CAST(row_number() OVER (ORDER BY pct_moved DESC, events DESC, symbol) AS INT) AS rank FROM g"""
+CATEGORY_REACTION_STUDY = STUDY + """
+SELECT category, count(*) AS events, count(*) FILTER (WHERE target <> 0) AS moved,
+  count(*) FILTER (WHERE target = 1) AS ups, count(*) FILTER (WHERE target = -1) AS downs,
+  round_even(100.0 * count(*) FILTER (WHERE target <> 0) / count(*), 1) AS pct_moved,
+  avg(car_6) AS mean_car_6, avg(abs(car_6)) AS mean_abs_car_6
+FROM labelled GROUP BY category"""
+TOP_CATEGORIES = STUDY + """
+SELECT category, count(*) AS events, round_even(100.0 * count(*) FILTER (WHERE target <> 0) / count(*), 1) AS pct_moved
+FROM labelled GROUP BY category ORDER BY events DESC, category LIMIT 10"""
