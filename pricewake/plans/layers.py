@@ -104,3 +104,10 @@ def labelled(run: Run) -> DataFrame:
         return temporal_split(labelled_ranks(ev.join(t, "event_id", "inner"), run.cfg), run.cfg)
 
     return run.table("labelled", build)
+
+
+def price_impact(run: Run) -> DataFrame:
+    """Gold price-impact table, written partitioned by symbol."""
+    from pricewake.operators.gold import event_price_impact
+    return run.table("price_impact", lambda: event_price_impact(
+        silver_filings(run), run.raw("companies"), daily_close(run), run.cfg), partition_by=("symbol",))

@@ -277,3 +277,90 @@ FROM labelled GROUP BY category"""
 TOP_CATEGORIES = STUDY + """
 SELECT category, count(*) AS events, round_even(100.0 * count(*) FILTER (WHERE target <> 0) / count(*), 1) AS pct_moved
 FROM labelled GROUP BY category ORDER BY events DESC, category LIMIT 10"""
+
+EVENT_PRICE_IMPACT = BASE + r""",
+dc AS (SELECT symbol, CAST(ts AS DATE) AS day, arg_max(close, ts) AS close
+       FROM silver_bars WHERE close IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT s.ingest_seq, c.symbol, s.filed_ts FROM silver_filings s JOIN comp c ON s.issuer_code = c.code
+      WHERE s.filed_ts IS NOT NULL AND c.symbol IN (SELECT symbol FROM dc)),
+p AS (SELECT ingest_seq, symbol, filed_ts, side,
+        CASE WHEN side = 'at' THEN filed_ts
+             WHEN side = 'before' THEN filed_ts - to_days(CASE dayofweek(filed_ts) WHEN 6 THEN 5 WHEN 0 THEN 6 ELSE 7 END)
+             ELSE filed_ts + to_days(CASE dayofweek(filed_ts) WHEN 6 THEN 6 WHEN 0 THEN 5 ELSE 7 END) END AS pt
+      FROM f, (VALUES ('before'), ('at'), ('after')) v(side)),
+cand AS (SELECT p.ingest_seq, p.side, d.close,
+           row_number() OVER (PARTITION BY p.ingest_seq, p.side
+             ORDER BY abs(epoch_us(CAST(d.day AS TIMESTAMP)) - epoch_us(p.pt)), d.day) AS rn
+         FROM p JOIN dc d ON d.symbol = p.symbol
+           AND abs(epoch_us(CAST(d.day AS TIMESTAMP)) - epoch_us(p.pt)) <= 14 * 86400000000),
+best AS (SELECT ingest_seq,
+           max(close) FILTER (WHERE side = 'before') AS close_before,
+           max(close) FILTER (WHERE side = 'at') AS close_at,
+           max(close) FILTER (WHERE side = 'after') AS close_after
+         FROM cand WHERE rn = 1 GROUP BY 1)
+SELECT f.ingest_seq, f.symbol, f.filed_ts, b.close_before, b.close_at, b.close_after,
+  CASE WHEN b.close_before <> 0 THEN 100 * (b.close_at / b.close_before - 1) END AS pct_before,
+  CASE WHEN b.close_at <> 0 THEN 100 * (b.close_after / b.close_at - 1) END AS pct_after
+FROM f LEFT JOIN best b USING (ingest_seq)"""
+
+COMPANY_SUMMARY = BASE + r""",
+dc AS (SELECT symbol, CAST(ts AS DATE) AS day, arg_max(close, ts) AS close
+       FROM silver_bars WHERE close IS NOT NULL GROUP BY 1, 2),
+last_bar AS (SELECT symbol, max(ts) AS last_ts, arg_max(close, ts) AS last_close FROM silver_bars GROUP BY 1),
+d2 AS (SELECT symbol, close, row_number() OVER (PARTITION BY symbol ORDER BY day DESC) AS rn FROM dc),
+chg AS (SELECT symbol, CASE WHEN count(*) >= 2 AND max(close) FILTER (WHERE rn = 2) <> 0 THEN
+          100 * (max(close) FILTER (WHERE rn = 1) / max(close) FILTER (WHERE rn = 2) - 1) END AS day_change_pct
+        FROM d2 WHERE rn <= 2 GROUP BY 1)
+SELECT c.symbol, regexp_replace(c.name, '^\s+|\s+$', '', 'g') AS name, c2.sector, l.last_ts, l.last_close,
+  g.day_change_pct,
+  (SELECT count(*) FROM silver_filings s WHERE s.issuer_code = c2.code
+     AND s.filed_ts >= TIMESTAMP '2026-04-01 00:00:00' - INTERVAL 7 DAY) AS filings_7d,
+  (SELECT count(*) FROM silver_filings s WHERE s.issuer_code = c2.code
+     AND s.filed_ts >= TIMESTAMP '2026-04-01 00:00:00' - INTERVAL 30 DAY) AS filings_30d
+FROM companies c JOIN comp c2 ON c2.symbol = c.symbol
+LEFT JOIN last_bar l ON l.symbol = c.symbol LEFT JOIN chg g ON g.symbol = c.symbol"""
+
+PRICE_SERIES = BASE + """
+SELECT ts, round_even(coalesce(open, close), 4) AS open, round_even(coalesce(high, close), 4) AS high,
+  round_even(coalesce(low, close), 4) AS low, round_even(close, 4) AS close, coalesce(volume, 0) AS volume
+FROM silver_bars WHERE symbol = 'ZBNK4' AND close IS NOT NULL ORDER BY ts"""
+
+COMPANY_FILINGS = BASE + """
+SELECT ingest_seq, CAST(filed_ts AS DATE) AS day, filed_ts, subject, category, document_url
+FROM silver_filings WHERE issuer_code = '913' ORDER BY filed_ts DESC NULLS LAST"""
+
+LATEST_EVENTS = BASE + """
+SELECT event_id, symbol, event_ts FROM study_events ORDER BY event_ts DESC, event_id DESC LIMIT 500"""
+
+SPREAD_SAMPLE = BASE + """,
+r AS (SELECT event_id, symbol, event_ts, row_number() OVER (ORDER BY event_ts, event_id) - 1 AS rank,
+        count(*) OVER () AS n FROM study_events)
+SELECT event_id, symbol, event_ts, rank FROM r
+WHERE n <= 200 OR rank IN (SELECT CAST(round_even(j * (n - 1) / 199.0, 0) AS BIGINT) FROM range(200) t(j))"""
+
+DATASET_PROFILE = BASE + """
+SELECT 'category' AS "column", category AS value, count(*) AS count, NULL::BIGINT AS companies,
+  NULL::TIMESTAMP AS first_ts, NULL::TIMESTAMP AS last_ts FROM events GROUP BY 2
+UNION ALL SELECT 'sentiment', sentiment, count(*), NULL, NULL, NULL FROM events GROUP BY 2
+UNION ALL SELECT 'intensity', intensity, count(*), NULL, NULL, NULL FROM events GROUP BY 2
+UNION ALL SELECT 'sector', sector, count(*), NULL, NULL, NULL FROM events GROUP BY 2
+UNION ALL SELECT 'all', NULL, count(*), count(DISTINCT symbol), min(event_ts), max(event_ts) FROM events"""
+
+SESSION_TIMING = BASE + """
+SELECT event_id,
+  CASE WHEN isodow(event_ts) <= 5 AND hour(event_ts) >= 10 AND hour(event_ts) < 17 THEN 1 ELSE 0 END AS in_session,
+  CASE WHEN isodow(event_ts) <= 5 AND NOT (hour(event_ts) >= 10 AND hour(event_ts) < 17) THEN 1 ELSE 0 END AS off_hours,
+  CASE WHEN isodow(event_ts) >= 6 THEN 1 ELSE 0 END AS weekend, hour(event_ts) AS hour
+FROM events"""
+
+ENCODE_CATEGORICALS = BASE + """,
+v AS (SELECT list_sort(list(DISTINCT sector)) AS sectors FROM events WHERE sector IS NOT NULL)
+SELECT event_id,
+  CAST(category = 'earnings' AS INT) AS cat_earnings, CAST(category = 'mna' AS INT) AS cat_mna,
+  CAST(category = 'dividends' AS INT) AS cat_dividends, CAST(category = 'guidance' AS INT) AS cat_guidance,
+  CAST(category = 'regulatory' AS INT) AS cat_regulatory, CAST(category = 'governance' AS INT) AS cat_governance,
+  CAST(category = 'operational' AS INT) AS cat_operational,
+  CASE sentiment WHEN 'negative' THEN -1 WHEN 'positive' THEN 1 ELSE 0 END AS sentiment_ord,
+  CASE intensity WHEN 'mild' THEN 1 WHEN 'moderate' THEN 2 WHEN 'severe' THEN 3 ELSE 0 END AS intensity_ord,
+  v.sectors, list_transform(v.sectors, lambda s: CAST(coalesce(s = e.sector, false) AS INT)) AS sector_onehot
+FROM events e, v"""
