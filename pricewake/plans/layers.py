@@ -111,3 +111,15 @@ def price_impact(run: Run) -> DataFrame:
     from pricewake.operators.gold import event_price_impact
     return run.table("price_impact", lambda: event_price_impact(
         silver_filings(run), run.raw("companies"), daily_close(run), run.cfg), partition_by=("symbol",))
+
+
+def quarters(run: Run) -> DataFrame:
+    """Fundamentals with visibility day and per-symbol quarter ordinal (written)."""
+    from pricewake.operators.fundamentals import ordered_quarters
+    return run.table("quarters", lambda: ordered_quarters(fundamentals(run), run.cfg))
+
+
+def peers(run: Run) -> DataFrame:
+    """Peer correlation edges (written)."""
+    from pricewake.operators.peers import peer_correlation
+    return run.table("peers", lambda: peer_correlation(bar_series(run), run.cfg))

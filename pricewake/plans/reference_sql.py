@@ -364,3 +364,79 @@ SELECT event_id,
   CASE intensity WHEN 'mild' THEN 1 WHEN 'moderate' THEN 2 WHEN 'severe' THEN 3 ELSE 0 END AS intensity_ord,
   v.sectors, list_transform(v.sectors, lambda s: CAST(coalesce(s = e.sector, false) AS INT)) AS sector_onehot
 FROM events e, v"""
+
+# Typed fundamentals: locale numbers, latest scrape per (symbol, period_end).
+FUND = r""",
+fund_typed AS (
+  SELECT snapshot_id, symbol, period_end, collected_on, price,
+    {cols}
+  FROM ratio_snapshots),
+fund AS (
+  SELECT symbol, period_end, collected_on, price, pe, pb, ev_ebitda, roe, roic, net_margin, net_debt_equity,
+         dividend_yield, equity, net_debt_equity AS debt_ebitda
+  FROM fund_typed
+  QUALIFY row_number() OVER (PARTITION BY symbol, period_end ORDER BY collected_on DESC, snapshot_id DESC) = 1),
+fund_asof AS (
+  SELECT e.event_id, e.symbol, e.sector, e.event_ts, f.period_end, f.pe, f.debt_ebitda, f.roe, f.net_margin
+  FROM events e LEFT JOIN fund f ON f.symbol = e.symbol AND f.period_end = (
+    SELECT max(g.period_end) FROM fund g WHERE g.symbol = e.symbol
+      AND g.period_end + INTERVAL 45 DAY <= CAST(e.event_ts AS DATE)))
+""".format(cols=",\n    ".join(
+    "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?(\\d{{1,3}}(\\.\\d{{3}})+|\\d+)(,\\d+)?%?$') "
+    "THEN CAST(replace(regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[.%]', '', 'g'), ',', '.') AS DOUBLE) END AS {c}"
+    .format(c=c) for c in ("pe", "pb", "ev_ebitda", "roe", "roic", "net_margin", "net_debt_equity", "dividend_yield", "equity")))
+
+FUNDAMENTALS_INGEST = BASE + FUND + "SELECT * FROM fund"
+FUNDAMENTALS_ASOF = BASE + FUND + "SELECT event_id, period_end, pe, debt_ebitda, roe, net_margin FROM fund_asof"
+MARGIN_TREND = BASE + FUND + """,
+last3 AS (
+  SELECT e.event_id, f.period_end, f.net_margin,
+         row_number() OVER (PARTITION BY e.event_id ORDER BY f.period_end DESC) AS rn
+  FROM events e JOIN fund f ON f.symbol = e.symbol AND f.period_end + INTERVAL 45 DAY <= CAST(e.event_ts AS DATE)
+  QUALIFY rn <= 3),
+vals AS (
+  SELECT event_id, period_end, net_margin, lag(net_margin) OVER (PARTITION BY event_id ORDER BY period_end) AS prev
+  FROM last3 WHERE net_margin IS NOT NULL),
+agg AS (
+  SELECT event_id, count(*) AS n, bool_and(prev IS NULL OR net_margin > prev) AS up,
+         bool_and(prev IS NULL OR net_margin < prev) AS down FROM vals GROUP BY event_id)
+SELECT e.event_id, CAST(CASE WHEN coalesce(a.n, 0) < 2 THEN 0 WHEN a.up THEN 1 WHEN a.down THEN -1 ELSE 0 END AS INT)
+  AS margin_trend
+FROM events e LEFT JOIN agg a USING (event_id)"""
+SECTOR_RELATIVE = BASE + FUND + """,
+members AS (SELECT DISTINCT sector, symbol FROM events WHERE sector IS NOT NULL),
+member_rows AS (
+  SELECT e.event_id, f.pe, f.roe, f.debt_ebitda
+  FROM events e JOIN members m ON m.sector = e.sector
+  JOIN fund f ON f.symbol = m.symbol AND f.period_end = (
+    SELECT max(g.period_end) FROM fund g WHERE g.symbol = m.symbol
+      AND g.period_end + INTERVAL 45 DAY <= CAST(e.event_ts AS DATE))),
+med AS (
+  SELECT event_id,
+    CASE WHEN count(*) FILTER (WHERE pe IS NULL) > 0 THEN NULL ELSE median(pe) END AS m_pe,
+    CASE WHEN count(*) FILTER (WHERE roe IS NULL) > 0 THEN NULL ELSE median(roe) END AS m_roe,
+    CASE WHEN count(*) FILTER (WHERE debt_ebitda IS NULL) > 0 THEN NULL ELSE median(debt_ebitda) END AS m_de
+  FROM member_rows GROUP BY event_id)
+SELECT a.event_id, coalesce(a.pe - m.m_pe, 0.0) AS pe_gap, coalesce(a.roe - m.m_roe, 0.0) AS roe_gap,
+       coalesce(a.debt_ebitda - m.m_de, 0.0) AS debt_gap
+FROM fund_asof a LEFT JOIN med m USING (event_id)"""
+
+PEERS = r""",
+pb AS (SELECT symbol, ts, avg(close) AS close FROM bar_series WHERE symbol <> '^MKTX'
+       AND ts >= (SELECT max(ts) FROM bar_series WHERE symbol <> '^MKTX') - INTERVAL 60 DAY GROUP BY 1, 2),
+grid AS (SELECT ts, row_number() OVER (ORDER BY ts) AS gi FROM (SELECT DISTINCT ts FROM pb)),
+pg AS (SELECT pb.symbol, grid.gi, ln(pb.close) AS lc FROM pb JOIN grid USING (ts)),
+rets AS (SELECT a.symbol, a.gi, a.lc - b.lc AS r FROM pg a JOIN pg b ON a.symbol = b.symbol AND b.gi = a.gi - 1),
+pairs AS (SELECT x.symbol, y.symbol AS peer, count(*) AS n, corr(x.r, y.r) AS c, var_pop(x.r) AS vx, var_pop(y.r) AS vy
+          FROM rets x JOIN rets y ON x.gi = y.gi AND x.symbol <> y.symbol GROUP BY 1, 2),
+edges AS (SELECT symbol, peer, c AS correlation FROM pairs WHERE n >= 2 AND vx > 0 AND vy > 0 AND NOT isnan(c))
+"""
+PEER_CORRELATION = BASE + PEERS + "SELECT * FROM edges"
+PEER_CONTAGION = BASE + PEERS + """
+SELECT e.event_id,
+  CASE WHEN EXISTS (SELECT 1 FROM edges g JOIN events n ON n.symbol = g.peer
+                    WHERE g.symbol = e.symbol AND g.correlation > 0.6 AND n.sentiment = 'negative'
+                      AND n.event_ts >= e.event_ts - INTERVAL 24 HOUR AND n.event_ts < e.event_ts) THEN 1 ELSE 0 END
+    AS contagion,
+  coalesce((SELECT avg(g.correlation) FROM edges g WHERE g.symbol = e.symbol), 0.0) AS peer_corr_mean
+FROM events e"""
