@@ -187,7 +187,7 @@ ABNORMAL_RETURN_MARKET = BASE + "SELECT event_id, symbol, event_ts, car_1, car_6
 STUDY = BASE + r""",
 sf AS (
   SELECT c.event_id, c.symbol, c.event_ts, c.car_1, c.car_6, c.car_24, e.category, e.sentiment, e.sector,
-         e.ingest_seq, e.intensity, e.materiality
+         e.ingest_seq, e.intensity, e.materiality, e.subject
   FROM cars c JOIN events e USING (event_id)),
 thr AS (
   SELECT a.event_id,
