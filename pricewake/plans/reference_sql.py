@@ -9,6 +9,8 @@ silver tables and events as common table expressions.
 
 from __future__ import annotations
 
+from pricewake.functions.text import accent_map
+
 # Shared common table expressions: silver bars, bar series, silver filings,
 # merged labels and events.
 BASE = r"""
@@ -440,3 +442,93 @@ SELECT e.event_id,
     AS contagion,
   coalesce((SELECT avg(g.correlation) FROM edges g WHERE g.symbol = e.symbol), 0.0) AS peer_corr_mean
 FROM events e"""
+
+# Raw paged responses flattened to one row per result.
+_PAGE_FIELDS = (
+    ("issuer_code", "company.codeCVM"), ("company_name", "company.companyName"),
+    ("trading_name", "company.tradingName"), ("category", "category"), ("subject", "subject"),
+    ("type", "type"), ("kind", "kind"), ("status", "status"), ("reference_date", "dateReference"),
+    ("filed_at", "deliveryDate"), ("version", "version"), ("document_url", "urlSearch"),
+    ("download_url", "urlDownload"),
+)
+PAGES = r"""
+WITH
+pg AS (SELECT page_id, window_start, body FROM source_pages WHERE json_valid(body)),
+res AS (
+  SELECT page_id, window_start, body,
+         unnest(range(CAST(coalesce(json_array_length(body, '$.results'), 0) AS BIGINT))) AS pos
+  FROM pg),
+flat AS (
+  SELECT page_id, CAST(pos AS INT) AS pos, """ + ",\n         ".join(
+    f"coalesce(regexp_replace(json_extract_string(body, '$.results[' || pos || '].{path}'), "
+    f"'^\\s+|\\s+$', '', 'g'), '') AS {name}" for name, path in _PAGE_FIELDS) + r""",
+         CAST(year(window_start) AS INT) AS year, 'Q' || quarter(window_start) AS quarter
+  FROM res)
+"""
+FLATTEN_FILING_PAGES = PAGES + "SELECT * FROM flat"
+FILING_BACKFILL = PAGES + "SELECT DISTINCT " + ", ".join(n for n, _ in _PAGE_FIELDS) + ", year, quarter FROM flat"
+
+# Stored documents: index by file name, matches to events, and what is missing.
+# Accent folding shares the rule-built map of the column builders: DuckDB's
+# strip_accents leaves letters such as 'ª' alone, which NFKD folds to 'a'.
+_ACCENT_SRC, _ACCENT_DST = accent_map()
+
+
+def _fold_key(expr: str) -> str:
+    """DuckDB text of the folded key of ``expr``: lower case, accents folded, only a-z and 0-9."""
+    return (f"regexp_replace(lower(translate({expr}, '{_ACCENT_SRC}', '{_ACCENT_DST}')), "
+            f"'[^a-z0-9]', '', 'g')")
+
+
+DOCS = r""",
+doc_names AS (
+  SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM filing_files),
+doc_index AS (
+  SELECT path,
+    """ + _fold_key(r"regexp_extract(name, '^(.+)_(\d{2})-(\d{2})-(\d{4})_(.*)\.pdf$', 1)") + r""" AS company,
+    CAST(try_strptime(regexp_extract(name, '^(.+)_(\d{2})-(\d{2})-(\d{4})_(.*)\.pdf$', 2) || '/' ||
+                      regexp_extract(name, '^(.+)_(\d{2})-(\d{2})-(\d{4})_(.*)\.pdf$', 3) || '/' ||
+                      regexp_extract(name, '^(.+)_(\d{2})-(\d{2})-(\d{4})_(.*)\.pdf$', 4), '%d/%m/%Y') AS DATE) AS doc_date,
+    """ + _fold_key(r"regexp_extract(name, '^(.+)_(\d{2})-(\d{2})-(\d{4})_(.*)\.pdf$', 5)") + r""" AS slug
+  FROM doc_names WHERE regexp_matches(name, '^(.+)_(\d{2})-(\d{2})-(\d{4})_(.*)\.pdf$')),
+doc_index_ok AS (SELECT * FROM doc_index WHERE doc_date IS NOT NULL),
+ev_doc AS (
+  SELECT event_id, CAST(event_ts AS DATE) AS d,
+         substr(""" + _fold_key("company") + r""", 1, 6) AS prefix,
+         """ + _fold_key("coalesce(subject, '')") + r""" AS subj
+  FROM events),
+doc_cand AS (
+  SELECT e.event_id, i.path,
+    CAST(len(list_filter(list_distinct(string_split(substr(i.slug, 1, 20), '')),
+                         lambda c: c <> '' AND list_contains(string_split(substr(e.subj, 1, 20), ''), c))) AS INT) AS score
+  FROM ev_doc e JOIN doc_index_ok i ON i.doc_date = e.d AND starts_with(i.company, e.prefix)),
+doc_best AS (
+  SELECT event_id, path, score FROM doc_cand
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY score DESC, path) = 1),
+wanted_docs AS (
+  SELECT ingest_seq,
+    company || '_' || strftime(filed_ts, '%d-%m-%Y') || '_' ||
+      array_to_string(list_slice(list_filter(regexp_split_to_array(
+        list_aggregate(list_filter(string_split(lower(regexp_replace(category, '^\s+|\s+$', '', 'g')), ''),
+                                   lambda c: strip_accents(c) = c OR NOT regexp_matches(strip_accents(c), '^[a-z0-9]$')), 'string_agg', ''),
+        '\s+'), lambda w: w <> ''), 1, 4), '_') || '.pdf' AS document_name,
+    download_url, document_url
+  FROM silver_filings
+  WHERE filed_ts IS NOT NULL AND (coalesce(download_url, '') <> '' OR coalesce(document_url, '') <> ''))
+"""
+DOCUMENT_INDEX = BASE + DOCS + "SELECT path, company, doc_date, slug FROM doc_index_ok"
+MATCH_DOCUMENTS = BASE + DOCS + "SELECT event_id, path, score FROM doc_best"
+MISSING_DOCUMENTS = BASE + DOCS + """
+SELECT ingest_seq, document_name, download_url, document_url FROM wanted_docs
+WHERE document_name NOT IN (SELECT name FROM doc_names)"""
+
+LABELLING_SUMMARY = BASE + """,
+ok AS (SELECT * FROM labels_merged WHERE ok),
+errs AS (SELECT error AS value, count(*) AS count FROM labels_merged WHERE NOT ok AND error IS NOT NULL
+         GROUP BY error ORDER BY count DESC, value LIMIT 3)
+SELECT 'text_source' AS dimension, text_source AS value, count(*) AS count, NULL::DOUBLE AS mean FROM ok GROUP BY text_source
+UNION ALL SELECT 'sentiment', sentiment, count(*), NULL FROM ok GROUP BY sentiment
+UNION ALL SELECT 'intensity', intensity, count(*), NULL FROM ok GROUP BY intensity
+UNION ALL SELECT 'has_text', 'true', count(*) FILTER (WHERE has_text), NULL FROM ok
+UNION ALL SELECT 'materiality', NULL, count(*), avg(materiality) FROM ok
+UNION ALL SELECT 'error', value, count, NULL FROM errs"""

@@ -10,6 +10,7 @@ import os
 
 import pytest
 
+from pricewake.plans import document_queries as documents
 from pricewake.plans import feature_queries as features
 from pricewake.plans import mart_queries as marts
 from pricewake.plans import reference_sql as sql
@@ -57,6 +58,12 @@ CASES = {
     "sector_relative": (features.sector_relative, sql.SECTOR_RELATIVE),
     "peer_correlation": (features.peer_correlation, sql.PEER_CORRELATION),
     "peer_contagion": (features.peer_contagion, sql.PEER_CONTAGION),
+    "flatten_filing_pages": (documents.flatten_filing_pages, sql.FLATTEN_FILING_PAGES),
+    "filing_backfill": (documents.filing_backfill, sql.FILING_BACKFILL),
+    "document_index": (documents.document_index, sql.DOCUMENT_INDEX),
+    "match_documents": (documents.match_documents, sql.MATCH_DOCUMENTS),
+    "missing_documents": (documents.missing_documents, sql.MISSING_DOCUMENTS),
+    "labelling_summary": (documents.labelling_summary, sql.LABELLING_SUMMARY),
 }
 
 SCALES = ("sf0.001", "odd")
