@@ -532,3 +532,59 @@ UNION ALL SELECT 'intensity', intensity, count(*), NULL FROM ok GROUP BY intensi
 UNION ALL SELECT 'has_text', 'true', count(*) FILTER (WHERE has_text), NULL FROM ok
 UNION ALL SELECT 'materiality', NULL, count(*), avg(materiality) FROM ok
 UNION ALL SELECT 'error', value, count, NULL FROM errs"""
+
+# Market-model abnormal returns of arbitrary probes: each row of ``probes``
+# (pid, symbol, t, h, offset) gets the car over h bars after t, with the model
+# fitted on the 60 days before t. A statement defines ``probes`` first.
+PROBE_CARS = r""",
+probe_pts AS (SELECT DISTINCT pid, symbol, t FROM probes),
+pw AS (
+  SELECT p.pid, a.ts, a.close, a.m FROM probe_pts p JOIN aligned a
+    ON a.symbol = p.symbol AND a.ts >= p.t - INTERVAL 60 DAY AND a.ts < p.t),
+pret AS (
+  SELECT pid, ln(close) - ln(lag(close) OVER (PARTITION BY pid ORDER BY ts)) AS y,
+         ln(m) - ln(lag(m) OVER (PARTITION BY pid ORDER BY ts)) AS x
+  FROM pw),
+pfit AS (
+  SELECT pid, count(x) AS n_ret, regr_slope(y, x) AS slope, var_pop(x) AS vx, avg(x) AS mx, avg(y) AS my
+  FROM pret WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY pid),
+pn AS (SELECT pid, count(*) AS n_bars FROM pw GROUP BY pid),
+pmodel AS (
+  SELECT p.pid, p.symbol, p.t,
+         CASE WHEN n.n_bars >= 30 AND f.n_ret >= 20 THEN
+           CASE WHEN f.vx = 0 OR f.slope IS NULL OR isnan(f.slope) THEN 0.0 ELSE f.slope END END AS beta,
+         f.mx, f.my
+  FROM probe_pts p LEFT JOIN pn n USING (pid) LEFT JOIN pfit f USING (pid)),
+ppos AS (
+  SELECT p.pid,
+    (SELECT count(*) FROM bar_series b WHERE b.symbol = p.symbol AND b.ts < p.t) AS s_lt,
+    (SELECT count(*) FROM bar_series b WHERE b.symbol = p.symbol AND b.ts <= p.t) AS s_le,
+    (SELECT count(*) FROM bar_series b WHERE b.symbol = '^MKTX' AND b.ts < p.t) AS m_lt,
+    (SELECT count(*) FROM bar_series b WHERE b.symbol = '^MKTX' AND b.ts <= p.t) AS m_le
+  FROM probe_pts p),
+pcar AS (
+  SELECT q.pid, q.h, q."offset",
+         ln(sh.close / s0.close) - q.h * (m.my - m.beta * m.mx) - m.beta * ln(ih.close / i0.close) AS car
+  FROM probes q JOIN pmodel m USING (pid) JOIN ppos o USING (pid)
+  LEFT JOIN bar_ord s0 ON s0.symbol = m.symbol AND s0.o = o.s_lt
+  LEFT JOIN bar_ord sh ON sh.symbol = m.symbol AND sh.o = o.s_le + q.h
+  LEFT JOIN bar_ord i0 ON i0.symbol = '^MKTX' AND i0.o = o.m_lt
+  LEFT JOIN bar_ord ih ON ih.symbol = '^MKTX' AND ih.o = o.m_le + q.h)
+"""
+
+EVENT_STUDY_CURVE = BASE + r""",
+probes AS (
+  SELECT event_id AS pid, symbol, event_ts AS t, k AS h, k AS "offset"
+  FROM study_events, range(1, 25) r(k)
+  UNION ALL
+  SELECT event_id || '#-' || k, symbol, event_ts - to_hours(k), k, -k
+  FROM study_events, range(1, 7) r(k))
+""" + PROBE_CARS + r""",
+grid AS (SELECT CAST(k AS INT) AS "offset" FROM range(-6, 25) r(k)),
+agg AS (SELECT "offset", count(car) AS n, avg(car) AS mean, stddev_pop(car) AS sd FROM pcar GROUP BY "offset")
+SELECT g."offset", coalesce(a.n, 0) AS n,
+  CASE WHEN a.n > 0 THEN a.mean END AS mean,
+  CASE WHEN a.n > 0 THEN a.sd / sqrt(greatest(a.n, 1)) END AS se,
+  CASE WHEN a.n > 0 THEN a.mean - 1.96 * a.sd / sqrt(greatest(a.n, 1)) END AS lower,
+  CASE WHEN a.n > 0 THEN a.mean + 1.96 * a.sd / sqrt(greatest(a.n, 1)) END AS upper
+FROM grid g LEFT JOIN agg a USING ("offset")"""

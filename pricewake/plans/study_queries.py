@@ -99,3 +99,24 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with most labelled events and their percent moved."""
     from pricewake.operators.marts import top_categories as f
     return f(layers.labelled(Run.of(spark, data_dir)))
+
+
+def event_study_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average abnormal return path from 6 bars before to 24 bars after events."""
+    from pricewake.operators.placebo import event_study_curve as f
+    run = Run.of(spark, data_dir)
+    return run.table("event_study_curve", lambda: f(layers.study_events(run), layers.bar_series(run), run.cfg))
+
+
+def placebo_events(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 0) -> DataFrame:
+    """Random pseudo-events on bar times with their six-bar abnormal return (written)."""
+    from pricewake.operators.placebo import placebo_events as f
+    run = Run.of(spark, data_dir)
+    return run.table(f"placebo_events_{n}_{seed}", lambda: f(layers.bar_series(run), n, seed, run.cfg))
+
+
+def placebo_test(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 0) -> DataFrame:
+    """Welch's test of real against placebo absolute six-bar abnormal returns."""
+    from pricewake.operators.placebo import placebo_test as f
+    run = Run.of(spark, data_dir)
+    return f(layers.abnormal_returns(run).select("car_6"), placebo_events(spark, data_dir, n, seed))

@@ -64,6 +64,7 @@ CASES = {
     "match_documents": (documents.match_documents, sql.MATCH_DOCUMENTS),
     "missing_documents": (documents.missing_documents, sql.MISSING_DOCUMENTS),
     "labelling_summary": (documents.labelling_summary, sql.LABELLING_SUMMARY),
+    "event_study_curve": (study.event_study_curve, sql.EVENT_STUDY_CURVE),
 }
 
 SCALES = ("sf0.001", "odd")
