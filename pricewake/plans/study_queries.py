@@ -120,3 +120,17 @@ def placebo_test(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 0
     from pricewake.operators.placebo import placebo_test as f
     run = Run.of(spark, data_dir)
     return f(layers.abnormal_returns(run).select("car_6"), placebo_events(spark, data_dir, n, seed))
+
+
+def abnormal_return_arma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal returns against an automatically chosen ARMA forecast (written)."""
+    from pricewake.operators.arma import abnormal_return_arma as f
+    run = Run.of(spark, data_dir)
+    return run.table("abnormal_returns_arma", lambda: f(layers.study_events(run), layers.bar_series(run), run.cfg))
+
+
+def abnormal_return_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-model and ARMA abnormal returns per horizon, their mean, and car_6 coverage."""
+    from pricewake.operators.arma import abnormal_return_combined as f
+    run = Run.of(spark, data_dir)
+    return f(layers.abnormal_returns(run), abnormal_return_arma(spark, data_dir), run.cfg)
