@@ -123,3 +123,22 @@ def peers(run: Run) -> DataFrame:
     """Peer correlation edges (written)."""
     from pricewake.operators.peers import peer_correlation
     return run.table("peers", lambda: peer_correlation(bar_series(run), run.cfg))
+
+
+def vocabulary(run: Run) -> DataFrame:
+    """One row: sorted sectors and filing kinds of all events, frozen for the models of this run (written)."""
+    from pricewake.operators.features import feature_vocabulary
+    return run.table("vocabulary", lambda: feature_vocabulary(events(run)))
+
+
+def features(run: Run) -> DataFrame:
+    """Point-in-time features of every study event (written)."""
+    from pricewake.operators.features import event_features
+    return run.table("features", lambda: event_features(
+        events(run), study_frame(run), quarters(run), peers(run), vocabulary(run), thresholds(run), run.cfg))
+
+
+def training(run: Run) -> DataFrame:
+    """Labelled events with features, target, splits and class weights (written)."""
+    from pricewake.operators.features import training_dataset
+    return run.table("training_dataset", lambda: training_dataset(features(run), labelled(run)))

@@ -48,12 +48,16 @@ class Run:
     _lock = threading.RLock()
     _runs: dict[tuple[str, str], "Run"] = {}
 
-    def __init__(self, spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULTS):
+    def __init__(self, spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULTS,
+                 extra_rows: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = config
+        # Rows appended to a raw table for this run only (e.g. labels fetched by the run).
+        self.extra_rows = dict(extra_rows or {})
         self.root = f"{lake_root(spark)}/pricewake-run-{uuid.uuid4().hex[:12]}"
         self._tables: dict[str, DataFrame] = {}
+        self._memo: dict[str, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Run":
@@ -71,7 +75,9 @@ class Run:
             cls._runs.clear()
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        extra = self.extra_rows.get(name)
+        return df if extra is None else df.unionByName(extra.select(*df.columns))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -89,3 +95,12 @@ class Run:
         with self._lock:
             self._tables[name] = out
         return out
+
+    def memo(self, key: str, build: Callable[[], object]) -> object:
+        """Build a value (a fitted model, a small parameter) once per run."""
+        with self._lock:
+            if key in self._memo:
+                return self._memo[key]
+        value = build()
+        with self._lock:
+            return self._memo.setdefault(key, value)
