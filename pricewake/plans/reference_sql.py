@@ -588,3 +588,52 @@ SELECT g."offset", coalesce(a.n, 0) AS n,
   CASE WHEN a.n > 0 THEN a.mean - 1.96 * a.sd / sqrt(greatest(a.n, 1)) END AS lower,
   CASE WHEN a.n > 0 THEN a.mean + 1.96 * a.sd / sqrt(greatest(a.n, 1)) END AS upper
 FROM grid g LEFT JOIN agg a USING ("offset")"""
+
+UPSERT_FILINGS = r"""
+WITH
+fr AS (
+  SELECT *, CASE WHEN regexp_matches(regexp_replace(collected_at, '^\s+|\s+$', '', 'g'), '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$')
+                 THEN try_strptime(regexp_replace(collected_at, '^\s+|\s+$', '', 'g'), '%Y-%m-%dT%H:%M:%S') END AS cts
+  FROM filing_records),
+h AS (SELECT * FROM fr WHERE coalesce(cts < TIMESTAMP '2026-03-25 00:00:00', false)
+      QUALIFY row_number() OVER (PARTITION BY document_url, filed_at, company ORDER BY ingest_seq DESC) = 1),
+b AS (SELECT * FROM fr WHERE NOT coalesce(cts < TIMESTAMP '2026-03-25 00:00:00', false)
+      QUALIFY row_number() OVER (PARTITION BY document_url, filed_at, company ORDER BY ingest_seq DESC) = 1),
+m AS (
+  SELECT b.*, NOT EXISTS (SELECT 1 FROM h WHERE h.document_url IS NOT DISTINCT FROM b.document_url
+                          AND h.filed_at IS NOT DISTINCT FROM b.filed_at AND h.company IS NOT DISTINCT FROM b.company) AS inserted
+  FROM b
+  UNION ALL
+  SELECT h.*, false FROM h WHERE NOT EXISTS (
+    SELECT 1 FROM b WHERE h.document_url IS NOT DISTINCT FROM b.document_url
+      AND h.filed_at IS NOT DISTINCT FROM b.filed_at AND h.company IS NOT DISTINCT FROM b.company))
+SELECT ingest_seq, document_url, filed_at, company,
+       regexp_replace(regexp_replace(issuer_code, '^\s+|\s+$', '', 'g'), '^0+', '') AS issuer_code, inserted
+FROM m"""
+
+UPSERT_BARS = r"""
+WITH
+ranked AS (SELECT *, row_number() OVER (ORDER BY ingest_seq) AS rk, count(*) OVER () AS n FROM price_bars),
+txt AS (
+  SELECT regexp_replace(file_name, '\.csv$', '') AS symbol, regexp_replace(bar_time, '^\s+|\s+$', '', 'g') AS s,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume, ingest_seq, rk <= ceil(n / 2) AS stored
+  FROM ranked),
+parsed AS (
+  SELECT symbol,
+         CASE WHEN regexp_matches(s, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$')
+              THEN try_strptime(replace(substr(s, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS local_ts,
+         substr(s, 20) AS off, close, volume, ingest_seq, stored
+  FROM txt),
+clean AS (
+  SELECT symbol,
+         CAST(local_ts + to_minutes(-180 - CASE WHEN off = '' THEN -180 WHEN off = 'Z' THEN 0
+              ELSE (CASE WHEN substr(off, 1, 1) = '-' THEN -1 ELSE 1 END)
+                   * (CAST(substr(off, 2, 2) AS INT) * 60 + CAST(substr(off, 5, 2) AS INT)) END) AS TIMESTAMP) AS ts,
+         close, volume, ingest_seq, stored
+  FROM parsed WHERE local_ts IS NOT NULL),
+hw AS (SELECT symbol, CAST(max(ts) AS DATE) AS hw_day FROM clean WHERE stored GROUP BY symbol),
+accepted AS (
+  SELECT c.* FROM clean c LEFT JOIN hw USING (symbol)
+  WHERE c.stored OR CAST(c.ts AS DATE) >= coalesce(hw.hw_day, DATE '2025-01-01'))
+SELECT symbol, ts, close, volume, ingest_seq FROM accepted
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY (NOT stored) DESC, ingest_seq DESC) = 1"""
