@@ -47,3 +47,24 @@ def fold_key(c: Column) -> Column:
 def canonical_code(c: Column) -> Column:
     """Issuer code trimmed and without leading zeros ('000' -> '')."""
     return F.regexp_replace(strip_ws(c), "^0+", "")
+
+
+# Legal suffixes and separators blanked out of a company name, in this order,
+# wherever they occur, before the name becomes a file-name key.
+LEGAL_SUFFIXES = (" S.A.", " S/A", " SA ", " LTDA", " LTDA.", " S.A", " - ", " / ")
+SLUG_CHARS = 40
+
+
+def company_slug(c: Column) -> Column:
+    """File-name key of a company name: accents stripped, upper case, legal suffixes blanked,
+    only A-Z, 0-9 and blanks kept, words joined by '_', cut to 40 characters.
+
+    A trailing bare 'SA' survives (only ' SA ' with a blank after it is blanked).
+    """
+    src, dst = accent_map()
+    s = F.upper(F.translate(c, src, dst))
+    for suffix in LEGAL_SUFFIXES:
+        s = F.replace(s, F.lit(suffix), F.lit(" "))
+    s = F.regexp_replace(s, r"[^A-Z0-9\s]", "")
+    words = F.filter(F.split(F.trim(s), r"\s+"), lambda w: w != "")
+    return F.substring(F.array_join(words, "_"), 1, SLUG_CHARS)

@@ -23,3 +23,26 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table; Parquet gives column pruning and filter pushdown."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_bronze_csv(spark: SparkSession, path: str, schema, glob: str = "*.csv") -> DataFrame:
+    """Headered bronze CSV files under ``path`` with a declared schema.
+
+    Codes stay strings (no inference), quoted fields may span lines, and a
+    leading byte-order mark is dropped from the first column name.
+    """
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("pathGlobFilter", glob).option("encoding", "UTF-8").csv(path))
+
+
+def read_first_existing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All Parquet under the first of ``paths`` that exists (e.g. silver, else gold)."""
+    last_error = None
+    for p in paths:
+        try:
+            return spark.read.option("mergeSchema", True).parquet(p)
+        except Exception as exc:  # try the next location
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            last_error = exc
+    raise FileNotFoundError(f"none of {paths} exists") from last_error
