@@ -79,7 +79,8 @@ def probe_abnormal_returns(bars: DataFrame, probes: DataFrame,
          .unionByName(probe("a", F.col("symbol"), start, "W0")))
     r = running_totals(u, ["series", "key"], "o_us", ["is_data"],
                        cfg.bucket_days * MICROS_PER_DAY, frames=("lt", "le"))
-    r = r.withColumnRenamed("is_data_lt", "lt").withColumnRenamed("is_data_le", "le")
+    # Ordinals feed four lookups below: materialise them once instead of re-sorting per use.
+    r = r.withColumnRenamed("is_data_lt", "lt").withColumnRenamed("is_data_le", "le").checkpoint(eager=True)
 
     bar_ord = r.filter((F.col("series") == "b") & (F.col("is_data") == 1)).select(
         "series", "key", F.col("le").alias("ord"), "close")
@@ -99,7 +100,7 @@ def probe_abnormal_returns(bars: DataFrame, probes: DataFrame,
         F.when(has, x * x).otherwise(0.0).alias("sxx"),
         F.when(has, x * y).otherwise(0.0).alias("sxy"),
     )
-    mom = running_totals(ret, ["symbol"], "j", list(MOMENTS), ORDINAL_BUCKET, frames=("le",))
+    mom = running_totals(ret, ["symbol"], "j", list(MOMENTS), ORDINAL_BUCKET, frames=("le",)).checkpoint(eager=True)
     mom_ord = mom.select(F.lit("a").alias("series"), F.col("symbol").alias("key"), F.col("j").alias("ord"),
                          *[F.col(f"{v}_le").alias(v) for v in MOMENTS])
     lookup = bar_ord.unionByName(mom_ord, allowMissingColumns=True)

@@ -305,8 +305,7 @@ def retrain_publish(spark: SparkSession, data_dir: str, labeller=None, as_of: dt
     if labeller is not None:
         from pricewake.plans.document_queries import batch_label
         new_labels = batch_label(spark, data_dir, labeller)
-        run = Run(spark, data_dir, run.cfg, extra_rows={"label_cache": new_labels})
-        Run._runs[(spark.sparkContext.applicationId, data_dir)] = run
+        run = Run.install(Run(spark, data_dir, run.cfg, extra_rows={"label_cache": new_labels}))
     stamp = (as_of or dt.datetime(2026, 4, 1)).strftime("%Y%m%dT%H%M")
     g, d = gate_models(run), direction_models(run)
     cv = temporal_cv(spark, data_dir).first()

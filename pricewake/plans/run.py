@@ -68,6 +68,14 @@ class Run:
                 run = cls._runs[key] = Run(spark, data_dir)
             return run
 
+    @classmethod
+    def install(cls, run: "Run") -> "Run":
+        """Make ``run`` the memo for its (session, input folder), e.g. one with extra rows."""
+        key = (run.spark.sparkContext.applicationId, os.path.abspath(run.data_dir))
+        with cls._lock:
+            cls._runs[key] = run
+        return run
+
     @classmethod
     def reset(cls) -> None:
         """Forget all memoised runs (the next query recomputes from raw input)."""

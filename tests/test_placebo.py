@@ -8,7 +8,7 @@ import os
 import pandas as pd
 
 from pricewake.operators.placebo import placebo_test, student_t_two_sided
-from pricewake.plans import reference_sql as sql
+from pricewake.plans import statements as sql
 from pricewake.plans import study_queries as study
 from pricewake.plans.run import Run
 from tests.compare import duck_over

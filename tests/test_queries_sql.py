@@ -13,7 +13,7 @@ import pytest
 from pricewake.plans import document_queries as documents
 from pricewake.plans import feature_queries as features
 from pricewake.plans import mart_queries as marts
-from pricewake.plans import reference_sql as sql
+from pricewake.plans import statements as sql
 from pricewake.plans import refine_queries as refine
 from pricewake.plans import study_queries as study
 from pricewake.plans.run import Run
