@@ -28,9 +28,13 @@ def accent_map() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+# The characters Java's \s matches: blank, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def fold_text(c: Column) -> Column:

@@ -23,14 +23,20 @@ _BAR_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}:\d
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _g(s: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(s, pattern, i).cast("int")
+# Fields of the fixed-width layouts as (start, length), 1-based: y, M, d, h, m, s.
+_DAY_FIRST_MINUTES_SPANS = ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2))
+_ISO_SPANS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+_DAY_FIRST_DATE_SPANS = ((7, 4), (4, 2), (1, 2))
 
 
-def _make(s: Column, pattern: str, order: tuple[int, ...]) -> Column:
-    """try_make_timestamp_ntz from regex groups given as (y, M, d, h, m[, s])."""
-    parts = [_g(s, pattern, i) for i in order]
-    if len(parts) == 5:
+def _make(s: Column, pattern: str, spans: tuple[tuple[int, int], ...]) -> Column:
+    """try_make_timestamp_ntz from fixed-width fields, when ``s`` matches the layout ``pattern``.
+
+    One regular-expression test checks the layout; the fields are then cut by
+    position, which is far cheaper than one regular-expression group each.
+    """
+    parts = [F.substring(s, start, length).cast("int") for start, length in spans]
+    while len(parts) < 6:
         parts.append(F.lit(0))
     return F.when(s.rlike(pattern), F.try_make_timestamp_ntz(*parts))
 
@@ -39,28 +45,21 @@ def parse_filing_time(c: Column) -> Column:
     """'dd/MM/yyyy HH:mm', else 'yyyy-MM-dd HH:mm:ss', else null (trimmed first)."""
     s = strip_ws(c)
     return F.coalesce(
-        _make(s, _DAY_FIRST_MINUTES, (3, 2, 1, 4, 5)),
-        _make(s, _ISO_SECONDS_SPACE, (1, 2, 3, 4, 5, 6)),
+        _make(s, _DAY_FIRST_MINUTES, _DAY_FIRST_MINUTES_SPANS),
+        _make(s, _ISO_SECONDS_SPACE, _ISO_SPANS),
     )
 
 
 def parse_iso_local(c: Column) -> Column:
     """'yyyy-MM-ddTHH:mm:ss' as a naive timestamp, else null."""
     s = strip_ws(c)
-    return _make(s, _ISO_SECONDS_T, (1, 2, 3, 4, 5, 6))
+    return _make(s, _ISO_SECONDS_T, _ISO_SPANS)
 
 
 def parse_day_first_date(c: Column) -> Column:
     """'dd/MM/yyyy' as a date, else null."""
     s = strip_ws(c)
-    ts = F.when(
-        s.rlike(_DAY_FIRST_DATE),
-        F.try_make_timestamp_ntz(
-            _g(s, _DAY_FIRST_DATE, 3), _g(s, _DAY_FIRST_DATE, 2), _g(s, _DAY_FIRST_DATE, 1),
-            F.lit(0), F.lit(0), F.lit(0),
-        ),
-    )
-    return ts.cast("date")
+    return _make(s, _DAY_FIRST_DATE, _DAY_FIRST_DATE_SPANS).cast("date")
 
 
 def exchange_wall_clock(c: Column, naive_offset_minutes: int = 0,
@@ -72,8 +71,8 @@ def exchange_wall_clock(c: Column, naive_offset_minutes: int = 0,
     is read at ``naive_offset_minutes`` (0 = UTC). Unparseable text is null.
     """
     s = strip_ws(c)
-    local = _make(s, _BAR_TIME, (1, 2, 3, 4, 5, 6))
-    off = F.regexp_extract(s, _BAR_TIME, 7)
+    local = _make(s, _BAR_TIME, _ISO_SPANS)
+    off = F.substring(s, 20, 6)
     sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_min = F.when(off == "", F.lit(naive_offset_minutes)).when(off == "Z", F.lit(0)).otherwise(
         sign * (F.substring(off, 2, 2).cast("int") * 60 + F.substring(off, 5, 2).cast("int"))
