@@ -37,9 +37,14 @@ def sector_vocabulary(events: DataFrame) -> DataFrame:
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table to every row (broadcast on a constant key)."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left").drop("_one"))
+    """Attach the columns of a one-row table (an aggregate) to every row.
+
+    The row is a scalar subquery, evaluated once and read by every task; no
+    join is planned. Its columns are null when the table is empty.
+    """
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("_row")).scalar()
+    return df.withColumn("_row", packed).select("*", *[F.col("_row")[c].alias(c) for c in cols]).drop("_row")
 
 
 def encode_categoricals(events: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewake.config import DEFAULTS, StudyConfig
+from pricewake.operators.encode import attach_row
 from pricewake.operators.prefix import running_totals, time_rank
 
 ASOF_COLUMNS = ("pe", "debt_ebitda", "roe", "net_margin")
@@ -87,7 +88,7 @@ def sector_medians(events: DataFrame, quarters: DataFrame,
     q = quarters.select("symbol", "vis", *metrics).withColumn("vis_next", F.lead("vis").over(w))
     q = (q.join(F.broadcast(cps), "vis")
          .join(F.broadcast(cps.select(F.col("vis").alias("vis_next"), F.col("g").alias("g_next"))), "vis_next", "left"))
-    q = q.withColumn("_one", F.lit(1)).join(F.broadcast(g_max.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    q = attach_row(q, g_max)
     q = q.withColumn("g_end", F.coalesce(F.col("g_next") - 1, F.col("g_max")))
     state = q.join(members, "symbol").select(
         "sector", "symbol", *metrics, F.explode(F.sequence(F.col("g"), F.col("g_end"))).alias("g"))

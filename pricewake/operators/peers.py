@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pricewake.config import DEFAULTS, StudyConfig
 from pricewake.functions.shipping import ship_by_value
 from pricewake.functions import epoch_micros
+from pricewake.operators.encode import attach_row
 from pricewake.operators.prefix import running_totals, time_rank
 
 MICROS_PER_DAY = 86_400_000_000
@@ -43,7 +44,7 @@ def grid_returns(bars: DataFrame, cfg: StudyConfig = DEFAULTS) -> DataFrame:
     """
     b = bars.filter(F.col("symbol") != cfg.index_symbol)
     latest = b.agg(F.max("ts").alias("_latest"))
-    b = (b.withColumn("_one", F.lit(1)).join(F.broadcast(latest.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    b = (attach_row(b, latest)
          .filter(F.col("ts") >= F.col("_latest") - F.make_dt_interval(F.lit(cfg.peer_days), F.lit(0), F.lit(0), F.lit(0)))
          .groupBy("symbol", "ts").agg(F.avg("close").alias("close")))
     grid = b.select("ts").distinct().withColumn("_o", epoch_micros(F.col("ts")))

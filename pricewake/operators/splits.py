@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewake.config import DEFAULTS, StudyConfig
 from pricewake.functions import epoch_micros
+from pricewake.operators.encode import attach_row
 from pricewake.operators.prefix import time_rank
 
 MICROS_PER_DAY = 86_400_000_000
@@ -14,8 +15,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 def _with_total(df: DataFrame) -> DataFrame:
     """Attach the row count n through a one-row aggregate joined on a constant."""
-    n = df.groupBy(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("n"))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one").drop("_one")
+    return attach_row(df, df.agg(F.count(F.lit(1)).alias("n")))
 
 
 def labelled_ranks(labelled: DataFrame, cfg: StudyConfig = DEFAULTS) -> DataFrame:
