@@ -32,6 +32,7 @@ def read_bronze_csv(spark: SparkSession, path: str, schema, glob: str = "*.csv")
     leading byte-order mark is dropped from the first column name.
     """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("pathGlobFilter", glob).option("encoding", "UTF-8").csv(path))
 
 
