@@ -49,3 +49,22 @@ def test_company_slug(spark):
     got = [r[0] for r in df.select(company_slug(F.col("n"))).collect()]
     assert got == ["BANCO_QUEVRANO_MULTIPLO", "VREZE_SEGUROS_PARTICIPACOES", "ACME_SA", "FOO_BAR_BAZ",
                    "AGUA_CLARA_HOLDING", "X" * 40]
+
+
+def test_ratio_rows_from_html(spark):
+    from pricewake.sources.html_ratios import ratio_rows
+    # A made-up results page in the layout of a ratio screener.
+    html = """<html><body><table class="r"><thead><tr><th>Papel</th><th>Cotação</th><th>P/L</th><th>ROE</th>
+    <th>Mrg. Líq.</th><th>Div.Yield</th></tr></thead><tbody>
+    <tr><td><a href="x">ZBNK4</a></td><td>1.234,56</td><td>-3,20</td><td>15,2%</td><td>1.001,5%</td><td>-</td></tr>
+    <tr><td>OTHR3</td><td>10,00</td><td>5,00</td><td>1,0%</td><td>2,0%</td><td>3,0%</td></tr>
+    <tr><td>AAAB4</td><td>7,5</td><td>n/a</td><td>0,0%</td><td>12%</td><td>4,1%</td></tr>
+    </tbody></table><table><tr><th>Other</th></tr></table></body></html>"""
+    pages = spark.createDataFrame([(1, html, dt.date(2026, 3, 31))], "page_id long, html string, collected_on date")
+    symbols = spark.createDataFrame([("ZBNK4",), ("AAAB4",)], "symbol string")
+    got = {r["symbol"]: r for r in ratio_rows(pages, symbols).collect()}
+    assert set(got) == {"ZBNK4", "AAAB4"}
+    z = got["ZBNK4"]
+    assert (z["price"], z["pe"], z["roe"], z["net_margin"], z["dividend_yield"]) == (1234.56, -3.2, 15.2, 1001.5, None)
+    assert z["pb"] is None and z["collected_on"] == dt.date(2026, 3, 31)
+    assert (got["AAAB4"]["pe"], got["AAAB4"]["net_margin"]) == (None, 12.0)
