@@ -188,8 +188,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
             "out_of_sample", F.lit(False))
         oos = _cascade(g["holdout"], d["holdout"] if refit_direction else d["production"],
                        data.filter(F.col("prod_split") == "test")).withColumn("out_of_sample", F.lit(True))
-        return ins.unionByName(oos).select("event_id", "prod_split", "out_of_sample", "p_move", "p_up",
-                                           "predicted_move", "predicted_up")
+        return ins.unionByName(oos).select("event_id", "prod_split", "out_of_sample", "p_move", "p_up")
 
     return run.table("holdout_predictions", build)
 
