@@ -7,10 +7,11 @@ order is one least-squares fit) and the order of least AIC is kept. The
 abnormal return over h bars is ln(Ph / P0) minus the sum of the first h
 forecasts, with P0 and Ph the same prices as the market model uses.
 
-Distribution: events are grouped by (symbol, week); each group receives the
-returns whose window can reach one of its events (a bar goes to the ~10 weeks
-whose windows cover it), so a task holds one symbol-week of fits and its
-window, whatever the size of the table or the activity of one symbol.
+Distribution: events are grouped by (symbol, week), and a busy symbol-week is
+split into slices of bounded size; each slice receives the returns whose
+window can reach its events (a bar goes to the ~10 weeks whose windows cover
+it, once per slice), so a task holds a bounded number of fits and one window,
+whatever the size of the table or the activity of one symbol.
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ def _fit_group(cfg_min_bars: int, cfg_min_returns: int, window_us: int, steps: i
 
 
 def arma_forecasts(events: DataFrame, bars: DataFrame, cfg: StudyConfig = DEFAULTS,
-                   horizons: Sequence[int] | None = None) -> DataFrame:
+                   horizons: Sequence[int] | None = None, events_per_group: int = 2_000) -> DataFrame:
     """(event_id, p, q, forecast array of max(horizons) returns) per event; null when no model."""
     hs = tuple(horizons or cfg.horizons)
     week = 7 * MICROS_PER_DAY
@@ -145,8 +146,17 @@ def arma_forecasts(events: DataFrame, bars: DataFrame, cfg: StudyConfig = DEFAUL
                                                       F.floor((F.col("o") + window_us) / week))))
     ev = events.select("event_id", "symbol", epoch_micros(F.col("event_ts")).alias("t_o")).withColumn(
         "wk", F.floor(F.col("t_o") / week))
+    # A busy symbol-week is split into slices of at most ``events_per_group`` events; its
+    # returns are copied to each slice, so no single task fits all of a hot group.
+    slices = ev.groupBy("symbol", "wk").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(events_per_group)).cast("int").alias("_k"))
+    ev = ev.join(slices, ["symbol", "wk"]).withColumn(
+        "slice", F.pmod(F.xxhash64("event_id"), F.col("_k")).cast("int")).drop("_k")
+    rets = rets.join(slices, ["symbol", "wk"]).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("_k") - 1))).drop("_k")
     fit = _fit_group(cfg.min_aligned_bars, cfg.min_returns, window_us, max(hs))
-    return ev.groupBy("symbol", "wk").cogroup(rets.groupBy("symbol", "wk")).applyInPandas(fit, FIT_SCHEMA)
+    return (ev.groupBy("symbol", "wk", "slice").cogroup(rets.groupBy("symbol", "wk", "slice"))
+            .applyInPandas(fit, FIT_SCHEMA))
 
 
 def abnormal_return_arma(events: DataFrame, bars: DataFrame, cfg: StudyConfig = DEFAULTS) -> DataFrame:

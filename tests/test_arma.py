@@ -46,3 +46,27 @@ def test_combined_takes_mean_of_non_null(spark):
     assert got["b"]["combined_6"] is None
     assert abs(got["c"]["combined_6"] - 0.02) < 1e-12 and abs(got["c"]["combined_1"] - 0.05) < 1e-12
     assert abs(got["a"]["coverage_6"] - 2 / 3) < 1e-12
+
+
+def test_sliced_groups_give_the_same_forecasts(spark):
+    import datetime as dt
+    import random
+
+    from pricewake.operators.arma import arma_forecasts
+    rnd = random.Random(4)
+    # Made-up hourly bars of one symbol and the index, and events on that symbol.
+    bars, price = [], 10.0
+    t0 = dt.datetime(2025, 10, 1, 10)
+    for h in range(24 * 70):
+        ts = t0 + dt.timedelta(hours=h)
+        price *= 1 + rnd.gauss(0, 0.01)
+        bars.append(("HOT4", ts, price))
+        bars.append(("^MKTX", ts, 100.0))
+    b = spark.createDataFrame(bars, "symbol string, ts timestamp_ntz, close double")
+    ev = spark.createDataFrame([(f"e{i}", "HOT4", t0 + dt.timedelta(days=62, hours=i * 3)) for i in range(40)],
+                               "event_id string, symbol string, event_ts timestamp_ntz")
+    whole = {r["event_id"]: (r["p"], r["q"], r["forecast"]) for r in arma_forecasts(ev, b, DEFAULTS, (1, 6)).collect()}
+    sliced = {r["event_id"]: (r["p"], r["q"], r["forecast"])
+              for r in arma_forecasts(ev, b, DEFAULTS, (1, 6), events_per_group=3).collect()}
+    assert whole == sliced and len(whole) == 40
+    assert all(v[0] is not None for v in whole.values())
