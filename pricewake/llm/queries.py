@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricewake.llm import mixing, near_text, url_trust, warc
+from pricewake.llm import bpe, mixing, near_text, near_vectors, personal, quality, url_trust, warc
 
 URL_RULES = (
     url_trust.Rule("com/", "allow"),
@@ -37,3 +40,35 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_text.near_duplicates(table(spark, folder, "documents"), words=2)
+
+
+def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
+    """The multilingual byte-level vocabulary in ``folder``, by default that of TOKENIZER_DIR."""
+    return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document and decode its ids again."""
+    return bpe.round_trip(table(spark, folder, "documents"), vocabulary())
+
+
+def ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades of labelled documents: 0 toxic, 1 junk, 2 good."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to keep."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return quality.select_good(docs, ratings(spark, folder)).drop("text")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by form and by learned contexts."""
+    return personal.find_spans(table(spark, folder, "documents"))
+
+
+def near_vectors_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return near_vectors.near_duplicates(table(spark, folder, "embeddings"))

@@ -42,10 +42,15 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def broadcast_within(df: DataFrame, row_bytes: int, limit_bytes: int = 64 << 20) -> DataFrame:
-    """Broadcast ``df`` if counting proves it small; else leave the join to a shuffle.
+def broadcast_within(df: DataFrame, row_bytes: Column | int, limit_bytes: int = 64 << 20) -> DataFrame:
+    """Broadcast ``df`` if summing its rows' bytes proves it small; else leave the join to a shuffle.
 
-    ``row_bytes`` is the width of a row of fixed-width columns. ``df`` is
-    counted, so it should be a written table.
+    ``df`` is read for the sum, so it should be a written table.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= limit_bytes else df
+    width = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
+    return F.broadcast(df) if (df.agg(F.sum(width)).first()[0] or 0) <= limit_bytes else df
+
+
+def columns_of(df: DataFrame, *more: str) -> str:
+    """The schema of ``df`` with ``more`` columns, for functions that map batches."""
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), *more])
