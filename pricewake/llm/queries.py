@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewake.llm import bpe, mixing, near_text, near_vectors, personal, quality, url_trust, warc
+from pricewake.llm import bpe, mixing, near_text, near_vectors, personal, quality, repeats, url_trust, warc
 
 URL_RULES = (
     url_trust.Rule("com/", "allow"),
@@ -72,3 +72,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors_of(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
     return near_vectors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur again."""
+    return repeats.removal_report(table(spark, folder, "documents"))

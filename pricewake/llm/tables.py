@@ -42,7 +42,7 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def broadcast_within(df: DataFrame, row_bytes: Column | int, limit_bytes: int = 64 << 20) -> DataFrame:
+def broadcast_within(df: DataFrame, row_bytes: Column | int, limit_bytes: int = 32 << 20) -> DataFrame:
     """Broadcast ``df`` if summing its rows' bytes proves it small; else leave the join to a shuffle.
 
     ``df`` is read for the sum, so it should be a written table.
