@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewake.llm import bpe, mixing, near_text, near_vectors, personal, quality, repeats, url_trust, warc
+from pricewake.llm import bpe, mixing, near_text, near_vectors, personal, quality, repeats, sketches, url_trust, warc
 
 URL_RULES = (
     url_trust.Rule("com/", "allow"),
@@ -77,3 +77,8 @@ def near_vectors_of(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur again."""
     return repeats.removal_report(table(spark, folder, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how alike they are."""
+    return sketches.compare_edits(table(spark, folder, "documents"))
