@@ -10,13 +10,11 @@ linked when their sets' Jaccard similarity is at least ``percent`` %.
    (pigeonhole), so classes are looked up by each chunk with each position left
    out in turn. (At a similarity of 0.8 a pair misses all chunks once in 40,000.)
 3. Within a bucket all classes are first compared with one hub, the member that
-   shares most buckets with others. What the hub links needs no further pairs;
-   the members it leaves out are compared with all others, unless signatures
-   (over 20 of 40 positions differ) or set sizes rule a link out. So a large
-   group of near copies costs a row per member, and no link between different
-   components is lost.
-4. Candidates are confirmed on the full shingle sets, and links joined into
-   connected components.
+   shares most buckets with others, on their full shingle sets. What the hub
+   links needs no further pairs; the members it leaves out are compared with all
+   others by how their sets differ from the hub's. So a large group of near
+   copies costs a row per member, and no link between different components is lost.
+4. Links are joined into connected components.
 
 Defined cases: a null text, or one without words, is linked with nothing; a
 text with fewer words than a shingle is one shingle; rows that repeat a doc_id
@@ -162,21 +160,27 @@ def set_reader(words: int):
     return read
 
 
-def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def set_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members in common for each pair, and for similar ones what b has over a and a over b."""
     for batch in batches:
-        common, sizes = [], []
+        common, sizes, missing, extra = [], [], [], []
         for one, other in zip(batch.column(2), batch.column(3)):
             x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-            at = np.searchsorted(x, y)
-            common.append(int(np.count_nonzero(x[np.minimum(at, len(x) - 1)] == y)))
+            there = x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y
+            both = int(np.count_nonzero(there))
+            close = 2 * both >= len(x) + len(y) - both
+            common.append(both)
             sizes.append(len(x) + len(y))
+            missing.append(y[~there].view(np.int64) if close else None)
+            extra.append(np.setdiff1d(x, y, assume_unique=True).view(np.int64) if close else None)
+        lists = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(sizes, pa.int64())],
-            ["a", "b", "common", "sizes"])
+            [batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(sizes, pa.int64()),
+             pa.array(missing, lists), pa.array(extra, lists)], ["a", "b", "common", "sizes", "missing", "extra"])
 
 
 def confirm(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) with the size of their sets' intersection and whether they are linked."""
+    """Pairs (a, b), whether they are linked, and how their sets differ."""
     pairs = written(pairs, "pairs")
     used = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                    .join(classes.select("node", "digest"), "node"), "nodes")
@@ -186,9 +190,10 @@ def confirm(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, p
         .dropDuplicates(["node"]), "sets")
     of = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "of_a", "of_b")
-    counted = both.mapInArrow(count_common, "a long, b long, common long, sizes long")
+    counted = both.mapInArrow(
+        set_differences, "a long, b long, common long, sizes long, missing array<long>, extra array<long>")
     linked = F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent
-    return written(counted.select("a", "b", "common", linked.alias("linked")), "confirmed")
+    return written(counted.select("a", "b", linked.alias("linked"), "missing", "extra"), "confirmed")
 
 
 def candidate_buckets(classes: DataFrame) -> DataFrame:
@@ -215,8 +220,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with_hub = (buckets.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
                 .join(of("a"), "a").join(of("b"), "b").filter(distance("sig_a", "sig_b") <= FARTHEST).select("a", "b"))
     first = confirm(docs, classes, with_hub, words, percent)
-    second = confirm(docs, classes, across(buckets, marks, first, percent), words, percent)
-    groups = written(connected(first.union(second).filter("linked")), "groups")
+    others = written(across(buckets, marks, first, percent), "others")
+    second = confirm(docs, classes, others.filter("not linked").select("a", "b"), words, percent)
+    links = reduce(DataFrame.union, (t.filter("linked").select("a", "b") for t in (first, others, second)))
+    groups = written(connected(links), "groups")
     found = (classes.select("digest", "node").join(groups, "node", "left")
              .select(F.col("digest").alias("_digest"), F.coalesce("component", "node").alias("component")))
     component = F.coalesce("component", "doc_id")
@@ -224,31 +231,49 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group: of the document with the smallest id, and once if its id repeats."""
+    judged = written(near_duplicates(docs, words, percent).select("doc_id", "kept"), "judged")
+    judged = written(judged.filter("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("times"), F.max("kept").alias("any")).filter("times > 1 or not any"), "marked")
+    marked = broadcast_within(judged.withColumnRenamed("doc_id", "_id"), 24)
+    rows = docs.join(marked, F.col("doc_id") == F.col("_id"), "left")
+    once = rows.filter("times is null").select(*docs.columns)
+    return once.union(rows.filter("times > 1 and any").select(*docs.columns).dropDuplicates(["doc_id"]))
+
+
 def across(buckets: DataFrame, marks: DataFrame, checked: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that the hubs' links leave in different components.
+    """Pairs (a, b, linked) of one bucket that the hubs' links leave in different components.
 
-    With h the hub, two sets have at most min(|a & h|, |b & h|) + min(|a - h|, |b - h|)
-    members in common, which rules out most pairs of a near copy and a farther one.
+    Members similar to their hub h are compared by how they differ from it:
+    |a & b| = |h| - |h - a| - |h - b| + |(h - a) & (h - b)| + |(a - h) & (b - h)|,
+    so only links come out. Pairs with a member unlike the hub come out
+    unlinked, to be confirmed, where signatures and sizes allow a link.
     """
     groups = written(connected(checked.filter("linked")), "groups")
     group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
     members = (buckets.join(group_of("node"), "node", "left").join(group_of("hub"), "hub", "left")
                .withColumns({f"{c}_group": F.coalesce(f"{c}_group", c) for c in ("node", "hub")}))
     open_keys = members.filter("node_group <> hub_group").select("key").distinct()
-    common = checked.select(F.col("a").alias("node"), F.col("b").alias("hub"), "common")
+    differ = checked.select(F.col("a").alias("node"), F.col("b").alias("hub"), "missing", "extra")
     members = written(
-        members.filter("node <> hub").join(open_keys, "key").join(marks, "node").join(common, ["node", "hub"], "left")
-        .select("key", "node", F.col("node_group").alias("group"), (F.col("node_group") != F.col("hub_group")).alias("apart"),
-                F.col("n_shingles").alias("n"), "common", "signature"), "members")
+        members.filter("node <> hub").join(open_keys, "key").join(marks, "node").join(differ, ["node", "hub"], "left")
+        .select("key", "node", F.col("node_group").alias("group"),
+                (F.col("node_group") != F.col("hub_group")).alias("apart"), F.col("n_shingles").alias("n"),
+                "missing", "extra", "signature"), "members")
     a, b = (members.select("key", *[F.col(c).alias(f"{c}_{x}") for c in members.columns[1:]]) for x in "ab")
-    rest = lambda x: F.col(f"n_{x}") - F.col(f"common_{x}")
-    known = F.col("common_a").isNotNull() & F.col("common_b").isNotNull()
-    shared = F.when(known, F.least("common_a", "common_b") + F.least(rest("a"), rest("b"))).otherwise(F.least("n_a", "n_b"))
+    known = F.col("missing_a").isNotNull() & F.col("missing_b").isNotNull()
+    both = lambda c: F.size(F.array_intersect(f"{c}_a", f"{c}_b"))
+    # |h| - |h - a| is also n_a - |a - h|.
+    exact = F.col("n_a") - F.size("extra_a") - F.size("missing_b") + both("missing") + both("extra")
+    enough = lambda common: common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent
+    rest = lambda x: F.size(f"extra_{x}")
+    most = F.least(F.col("n_a") - rest("a"), F.col("n_b") - rest("b")) + F.least(rest("a"), rest("b"))
+    near = F.when(known, enough(most) & enough(exact)).otherwise(enough(F.least("n_a", "n_b")))
     pair = (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
-    near = shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent
     return (a.filter("apart_a").withColumnRenamed("key", "_key")
-            .join(b, (F.col("_key") == F.col("key")) & pair & near & (distance("signature_a", "signature_b") <= FARTHEST))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+            .join(b, (F.col("_key") == F.col("key")) & pair & (distance("signature_a", "signature_b") <= FARTHEST) & near)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), known.alias("linked")).distinct())
 
 
 ship_by_value(__name__)
