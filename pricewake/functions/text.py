@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -53,22 +55,19 @@ def canonical_code(c: Column) -> Column:
     return F.regexp_replace(strip_ws(c), "^0+", "")
 
 
-# Legal suffixes and separators blanked out of a company name, in this order,
-# wherever they occur, before the name becomes a file-name key.
-LEGAL_SUFFIXES = (" S.A.", " S/A", " SA ", " LTDA", " LTDA.", " S.A", " - ", " / ")
-SLUG_CHARS = 40
+def company_slug(c: Column, legal_forms: Sequence[str], max_chars: int | None = None) -> Column:
+    """File-name key of a company: its folded words in upper case, joined by '_', without closing legal forms.
 
-
-def company_slug(c: Column) -> Column:
-    """File-name key of a company name: accents stripped, upper case, legal suffixes blanked,
-    only A-Z, 0-9 and blanks kept, words joined by '_', cut to 40 characters.
-
-    A trailing bare 'SA' survives (only ' SA ' with a blank after it is blanked).
+    ``legal_forms`` are folded words such as 'sa' or 'ltda'; points and slashes
+    inside a form ('S.A.', 'S/A') do not matter. Of a name longer than
+    ``max_chars`` whole words are kept as far as they fit, or a part of the first.
     """
-    src, dst = accent_map()
-    s = F.upper(F.translate(c, src, dst))
-    for suffix in LEGAL_SUFFIXES:
-        s = F.replace(s, F.lit(suffix), F.lit(" "))
-    s = F.regexp_replace(s, r"[^A-Z0-9\s]", "")
-    words = F.filter(F.split(F.trim(s), r"\s+"), lambda w: w != "")
-    return F.substring(F.array_join(words, "_"), 1, SLUG_CHARS)
+    words = F.filter(F.split(F.regexp_replace(fold_text(c), "[./']", ""), "[^a-z0-9]+"), lambda w: w != "")
+    closing = "|".join(re.escape(f) for f in legal_forms)
+    name = F.array_join(words, "_")
+    if closing:
+        name = F.regexp_replace(name, f"(_({closing}))+$", "")
+    if max_chars is not None:
+        whole = F.regexp_extract(name, f"^(.{{1,{max_chars}}})(_|$)", 1)
+        name = F.when(whole != "", whole).otherwise(F.substring(name, 1, max_chars))
+    return F.upper(name)

@@ -44,11 +44,11 @@ def test_collection_windows(spark):
 
 def test_company_slug(spark):
     names = ["Banco Quevrâno Múltiplo S.A.", "Vrezé Seguros Participações S/A", "ACME SA", "Foo - Bar / Baz Ltda.",
-             "  Água   Clara SA Holding  ", "X" * 60]
+             "  Água   Clara SA Holding  ", "X" * 60, "Long Names Are Cut Between Their Words SA", "SA", None]
     df = spark.createDataFrame([(n,) for n in names], "n string")
-    got = [r[0] for r in df.select(company_slug(F.col("n"))).collect()]
-    assert got == ["BANCO_QUEVRANO_MULTIPLO", "VREZE_SEGUROS_PARTICIPACOES", "ACME_SA", "FOO_BAR_BAZ",
-                   "AGUA_CLARA_HOLDING", "X" * 40]
+    got = [r[0] for r in df.select(company_slug(F.col("n"), ("sa", "ltda"), 30)).collect()]
+    assert got == ["BANCO_QUEVRANO_MULTIPLO", "VREZE_SEGUROS_PARTICIPACOES", "ACME", "FOO_BAR_BAZ",
+                   "AGUA_CLARA_SA_HOLDING", "X" * 30, "LONG_NAMES_ARE_CUT_BETWEEN", "SA", None]
 
 
 def test_ratio_rows_from_html(spark):
