@@ -230,11 +230,8 @@ def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_events(run: Run) -> DataFrame:
-    """Events newer than every labelled event: their outcome is not known yet."""
-    last = layers.labelled(run).agg(F.max("event_ts").alias("_last"))
-    from pricewake.operators.encode import attach_row
-    return attach_row(layers.features(run), last).filter(
-        F.col("_last").isNull() | (F.col("event_ts") > F.col("_last"))).drop("_last")
+    """Events without a labelled outcome, whatever their age."""
+    return layers.features(run).join(layers.labelled(run).select("event_id"), "event_id", "left_anti")
 
 
 def score_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,8 @@ def median_seq_cut(records: DataFrame) -> DataFrame:
     return attach_row(ranked, n).withColumn("_stored", F.col("_pos") <= F.ceil(F.col("_n") / 2)).drop("_pos", "_n")
 
 
-def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars up to the median arrival are stored; the rest arrive as new and are merged per symbol.
+def upsert_bars(spark: SparkSession, data_dir: str, cutoff_seq: int | None = None) -> DataFrame:
+    """Bars that arrived up to ``cutoff_seq`` (the median, if None) are stored; the rest are new and merged per symbol.
 
     The bars table (partitioned by symbol) is loaded with the stored part and
     then upserted with the new part, rewriting only the touched symbols.
@@ -54,41 +56,49 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.of(spark, data_dir)
 
     def build() -> DataFrame:
-        marked = median_seq_cut(run.raw("price_bars")).checkpoint(eager=True)
+        bars = run.raw("price_bars")
+        marked = (median_seq_cut(bars) if cutoff_seq is None else
+                  bars.withColumn("_stored", F.col("ingest_seq") <= cutoff_seq)).checkpoint(eager=True)
         stored = marked.filter("_stored").drop("_stored")
         new = marked.filter(~F.col("_stored")).drop("_stored")
-        table = run.path("bars_table")
-        up.land_bars(spark, stored, table, run.cfg)
+        table = run.path(f"bars_table_{cutoff_seq}")
+        up.land_bars(spark, stored, table, run.cfg, default_day=None)
         up.land_bars(spark, new, table, run.cfg)
         return up.upsert_bars(stored, new, run.cfg)
 
-    return run.table("bars_upsert", build).select("symbol", "ts", "close", "volume", "ingest_seq")
+    return run.table(f"bars_upsert_{cutoff_seq}", build).select("symbol", "ts", "close", "volume", "ingest_seq")
+
+
+AUDITED = {
+    "bronze": {name: partial(Run.raw, name=name) for name in (
+        "filing_records", "price_bars", "ratio_snapshots", "label_cache", "source_pages", "filing_files")},
+    "silver": {"silver_filings": layers.silver_filings, "silver_bars": layers.silver_bars,
+               "fundamentals": layers.fundamentals, "label_cache_merged": layers.merged_labels,
+               "events": layers.events},
+    "gold": {"price_impact": layers.price_impact, "abnormal_returns": layers.abnormal_returns},
+}
 
 
 def layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per storage layer and table: files, rows, last update and pass or fail.
 
     Raw inputs count as bronze; the run's silver and gold tables are built if
-    needed and read back through their file metadata.
+    needed. A table that is missing, or whose inputs are, has no files and fails.
     """
     run = Run.of(spark, data_dir)
-    tables = {
-        "bronze": {name: run.raw(name) for name in ("filing_records", "price_bars", "ratio_snapshots", "label_cache",
-                                                    "source_pages", "filing_files")},
-        "silver": {"silver_filings": layers.silver_filings(run), "silver_bars": layers.silver_bars(run),
-                   "fundamentals": layers.fundamentals(run), "label_cache_merged": layers.merged_labels(run),
-                   "events": layers.events(run)},
-        "gold": {"price_impact": layers.price_impact(run), "abnormal_returns": layers.abnormal_returns(run)},
-    }
-    parts = []
-    for layer, named in tables.items():
-        for name, df in named.items():
-            meta = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_modification_time").alias("m"))
-            parts.append(meta.agg(F.count_distinct("f").alias("files"), F.count(F.lit(1)).alias("rows"),
-                                  F.max("m").alias("last_update")).select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table"), "files", "rows", "last_update"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    kinds = "layer string, table string, files long, rows long, last_update timestamp"
+    out = []
+    for layer, named in AUDITED.items():
+        for name, build in named.items():
+            try:
+                df = build(run)
+            except AnalysisException as error:
+                if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise
+                out.append(spark.createDataFrame([(layer, name, 0, 0, None)], kinds))
+                continue
+            out.append(df.agg(F.count("*").alias("rows"), F.max("_metadata.file_modification_time").alias("last_update")).select(
+                F.lit(layer).alias("layer"), F.lit(name).alias("table"),
+                F.lit(len(df.inputFiles())).cast("long").alias("files"), "rows", "last_update"))
     ok = (F.col("files") > 0) & (F.col("rows") > 0)
-    return out.withColumn("status", F.when(ok, "pass").otherwise("fail"))
+    return reduce(DataFrame.unionByName, out).withColumn("status", F.when(ok, "pass").otherwise("fail"))

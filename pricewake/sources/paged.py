@@ -66,8 +66,13 @@ def _has_results(body: str) -> bool:
 
 
 def paged_source(fetch: PageFetcher, name: str = NAME, tries: int = 3, backoff_seconds: float = 0.0,
-                 max_pages: int = 10_000) -> type[DataSource]:
-    """A data source class bound to ``fetch``; register it with ``spark.dataSource.register``."""
+                 most_failures: int = 5) -> type[DataSource]:
+    """A data source class bound to ``fetch``; register it with ``spark.dataSource.register``.
+
+    A window is read up to the total its pages state, or else up to a page
+    without results. A page that fails ``tries`` times is reported and passed
+    over; where no total is known, ``most_failures`` of them in a row end the window.
+    """
 
     class _Reader(DataSourceReader):
         def __init__(self, options):
@@ -78,9 +83,8 @@ def paged_source(fetch: PageFetcher, name: str = NAME, tries: int = 3, backoff_s
             return [_Window(i, a, b) for i, (a, b) in enumerate(monthly_windows(self.start, self.end))]
 
         def read(self, partition: _Window) -> Iterator[tuple]:
-            total = None
-            page = 1
-            while page <= max_pages and (total is None or page <= total):
+            total, page, failures = None, 1, 0
+            while page <= total if total else failures < most_failures:
                 body, status = None, None
                 for attempt in range(1, tries + 1):
                     try:
@@ -93,16 +97,14 @@ def paged_source(fetch: PageFetcher, name: str = NAME, tries: int = 3, backoff_s
                             time.sleep(backoff_seconds * attempt)
                 pid = partition.value * PAGES_PER_WINDOW + page
                 yield (pid, partition.start, partition.end, page, dt.datetime.now(), body, status)
+                page += 1
                 if body is None:
-                    if total is None:
-                        return
-                    page += 1
+                    failures += 1
                     continue
-                if total is None:
-                    total = _total_pages(body) or 1
+                failures = 0
+                total = total or _total_pages(body)
                 if not _has_results(body):
                     return
-                page += 1
 
     class _Source(DataSource):
         @classmethod
