@@ -76,11 +76,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20,
-           tolerance: float = 1e-4) -> DataFrame:
+           tolerance: float = 1e-4, stride: int = 5) -> DataFrame:
     """Personalised PageRank of trust and distrust: rows (mark, host, score).
 
     ``seeds`` has (mark, host), mark being 'trust' or 'distrust'; each mark's
-    seeds share a mass of 1. Rounds end early once scores move less than ``tolerance``.
+    seeds share a mass of 1. ``stride`` rounds form one job, which shuffles the
+    edges once and keeps scores where they are; its result is written. Rounds
+    end early once a job moves scores by less than ``tolerance``.
     """
     both = edges.select(F.explode(F.array(
         F.struct(F.lit("trust").alias("mark"), F.col("src").alias("host"), F.col("dst").alias("to"), "n"),
@@ -92,11 +94,14 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
     masses = seeds.join(seeds.groupBy("mark").agg(F.count("*").alias("n")), "mark").select(
         "mark", "host", (1 / F.col("n")).alias("score"))
     scores = start = written(masses, "seeds")
-    for _ in range(rounds):
-        moved = flows.join(scores, ["mark", "host"]).select(
-            "mark", F.col("to").alias("host"), (F.col("part") * F.col("score") * damping).alias("score"))
-        kept = start.withColumn("score", F.col("score") * (1 - damping))
-        new = written(moved.union(kept).groupBy("mark", "host").agg(F.sum("score").alias("score")), "scores")
+    kept = start.withColumn("score", F.col("score") * (1 - damping))
+    for done in range(0, rounds, stride):
+        new = scores
+        for _ in range(min(stride, rounds - done)):
+            moved = flows.join(new, ["mark", "host"]).select(
+                "mark", F.col("to").alias("host"), (F.col("part") * F.col("score") * damping).alias("score"))
+            new = moved.union(kept).groupBy("mark", "host").agg(F.sum("score").alias("score"))
+        new = written(new, "scores")
         change = (new.union(scores.withColumn("score", -F.col("score"))).groupBy("mark", "host")
                   .agg(F.sum("score").alias("d")).agg(F.sum(F.abs("d"))).first()[0])
         scores = new
