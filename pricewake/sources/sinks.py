@@ -10,11 +10,18 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Write ``df`` as Parquet; with ``dynamic`` only the partitions present are replaced."""
+    """Write ``df`` as Parquet; with ``dynamic`` only the partitions present are replaced.
+
+    Rows of a partition are gathered first, so that it gets few files; Spark
+    splits partitions that are too large for a task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     w = df.write.mode(mode)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")

@@ -68,3 +68,11 @@ def test_ratio_rows_from_html(spark):
     assert (z["price"], z["pe"], z["roe"], z["net_margin"], z["dividend_yield"]) == (1234.56, -3.2, 15.2, 1001.5, None)
     assert z["pb"] is None and z["collected_on"] == dt.date(2026, 3, 31)
     assert (got["AAAB4"]["pe"], got["AAAB4"]["net_margin"]) == (None, 12.0)
+
+
+def test_a_partition_gets_one_file_however_many_tasks_hold_its_rows(spark):
+    df = spark.range(0, 1000, 1, 16).withColumn("month", F.col("id") % 3)
+    path = os.path.join(tempfile.mkdtemp(prefix="layer-"), "rows")
+    write_table(df, path, partition_by=("month",))
+    back = spark.read.parquet(path)
+    assert back.count() == 1000 and len(back.inputFiles()) == 3
