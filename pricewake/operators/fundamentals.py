@@ -102,15 +102,14 @@ def sector_medians(events: DataFrame, quarters: DataFrame,
 def sector_relative(events: DataFrame, quarters: DataFrame, cfg: StudyConfig = DEFAULTS) -> DataFrame:
     """Own P/E, ROE and leverage minus the sector median as of the event; null gaps are 0."""
     medians, cps = sector_medians(events, quarters)
-    # Change point of each event: number of visibility days up to its date.
-    data = cps.select(F.lit("").alias("_k"), F.col("vis").alias("_o"), F.lit(1).cast("long").alias("_n"),
-                      F.lit(None).cast("string").alias("event_id"))
-    probes = events.select(F.lit("").alias("_k"), _epoch_day(F.col("event_ts").cast("date")).alias("_o"),
-                           F.lit(0).cast("long").alias("_n"), "event_id")
+    # Change point of each event date: number of visibility days up to it.
+    data = cps.select(F.lit("").alias("_k"), F.col("vis").alias("_o"), F.lit(1).cast("long").alias("_n"))
+    day = _epoch_day(F.col("event_ts").cast("date")).alias("_o")
+    probes = events.select(day).distinct().select(F.lit("").alias("_k"), "_o", F.lit(0).cast("long").alias("_n"))
     r = running_totals(data.unionByName(probes), ["_k"], "_o", ["_n"], cfg.bucket_days, frames=("le",))
-    eg = r.filter(F.col("_n") == 0).select("event_id", F.col("_n_le").alias("g"))
+    points = r.filter(F.col("_n") == 0).select("_o", F.col("_n_le").alias("g"))
     own = fundamentals_asof(events, quarters, cfg)
-    d = (events.select("event_id", "sector").join(eg, "event_id", "left")
+    d = (events.select("event_id", "sector", day).join(points, "_o", "left")
          .join(medians, ["sector", "g"], "left").join(own, "event_id", "left"))
 
     def gap(own_c: str, med: str) -> Column:

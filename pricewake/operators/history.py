@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewake.config import DEFAULTS, StudyConfig
 from pricewake.functions import epoch_micros
-from pricewake.operators.prefix import running_totals
+from pricewake.operators.prefix import running_totals, shared_totals
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -40,7 +40,8 @@ def earlier_moments(df: DataFrame, keys: list[str], value: str, cfg: StudyConfig
         F.coalesce(v * v, F.lit(0.0)).alias(f"{prefix}_ss"),
     )
     cols = [f"{prefix}_n", f"{prefix}_s", f"{prefix}_ss"]
-    r = running_totals(d, keys, "_o", cols, _bucket(cfg), frames=("lt",)).drop("_o", *cols)
+    totals = running_totals if keys else shared_totals
+    r = totals(d, keys, "_o", cols, _bucket(cfg), frames=("lt",)).drop("_o", *cols)
     for c in cols:
         r = r.withColumnRenamed(f"{c}_lt", c)
     return r
@@ -118,7 +119,7 @@ def category_speed_recovery(study: DataFrame, cfg: StudyConfig = DEFAULTS,
         F.when(nz, c24 / c6).otherwise(0.0).alias("s_rec"),
     )
     cols = ["n_full", "n_nz", "s_speed", "s_rec"]
-    r = running_totals(d, ["category"], "_o", cols, _bucket(cfg), frames=("lt",))
+    r = shared_totals(d, ["category"], "_o", cols, _bucket(cfg), frames=("lt",))
     ok = (F.col("n_full_lt") >= min_events) & (F.col("n_nz_lt") > 0)
     return r.select(
         "event_id",

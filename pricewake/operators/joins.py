@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension is shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Data up to this size is shipped to every task instead of shuffled.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when ``df`` is proven to hold at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast hint only when the rows of ``df``, written as JSON, take at most ``max_bytes``.
 
-    The check counts at most ``max_rows + 1`` rows. Above the bound the side is
-    left to a shuffle join (and AQE may still broadcast it if it turns out small).
+    Above the bound Spark chooses the join by its own statistics.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

@@ -37,15 +37,15 @@ def event_study_curve(events: DataFrame, bars: DataFrame, cfg: StudyConfig = DEF
     k > 0: car_k at the event. k = 0: null. k < 0: car over |k| bars from a
     model refitted at t - |k| clock hours. se = population std / sqrt(max(n, 1)).
     """
-    after = events.select(F.col("event_id").alias("probe_id"), "symbol", F.col("event_ts").alias("t"),
-                          F.sequence(F.lit(1), F.lit(post)).alias("hs"))
+    after = events.select(F.concat(F.lit("after "), "event_id").alias("probe_id"), "symbol", F.col("event_ts").alias("t"),
+                          F.sequence(F.lit(1), F.lit(post)).alias("hs"), F.lit(False).alias("is_pre"))
     before = events.select("event_id", "symbol", "event_ts", F.explode(F.sequence(F.lit(1), F.lit(pre))).alias("k")).select(
-        F.concat(F.col("event_id"), F.lit("#-"), F.col("k").cast("string")).alias("probe_id"), "symbol",
+        F.concat(F.col("k").cast("string"), F.lit(" before "), "event_id").alias("probe_id"), "symbol",
         (F.col("event_ts") - F.make_dt_interval(F.lit(0), F.col("k"), F.lit(0), F.lit(0))).alias("t"),
-        F.array(F.col("k")).alias("hs"))
+        F.array(F.col("k")).alias("hs"), F.lit(True).alias("is_pre"))
     probes = after.unionByName(before)
     pr = probe_abnormal_returns(bars, probes, cfg)
-    kinds = probes.select("probe_id", "hs", F.col("probe_id").contains("#-").alias("is_pre"))
+    kinds = probes.select("probe_id", "hs", "is_pre")
     vals = pr.join(kinds, "probe_id").select("is_pre", "p0", "m0", "ph", "mh", "alpha", "beta",
                                              F.explode("hs").alias("h"))
     vals = vals.select(F.when(F.col("is_pre"), -F.col("h")).otherwise(F.col("h")).alias("offset"),

@@ -54,20 +54,34 @@ def running_totals(
     return out.drop(*drop)
 
 
+def shared_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    values: Sequence[str],
+    bucket_width: int,
+    frames: Sequence[str] = ("le",),
+) -> DataFrame:
+    """:func:`running_totals` for keys that very many rows share, such as none at all.
+
+    Rows are first summed per key and ``order_col``, with partial sums before
+    the shuffle, so a window task holds the distinct times of a bucket rather
+    than its rows. Rows with a null time or key get null totals.
+    """
+    at = [*keys, order_col]
+    sums = df.groupBy(*at).agg(*[F.sum(v).alias(v) for v in values])
+    totals = running_totals(sums, keys, order_col, values, bucket_width, frames).drop(*values)
+    return df.join(totals, at, "left")
+
+
 def time_rank(df: DataFrame, ts_us_col: str, tiebreak: Sequence[str], bucket_width: int,
               keys: Sequence[str] = ()) -> DataFrame:
     """Add ``rank`` (0-based) by (ts, tiebreak...) within ``keys`` (global if empty).
 
-    Rows are numbered inside time buckets and shifted by the row counts of the
-    earlier buckets, so no single task sorts the whole table.
+    A row's rank is the number of rows at earlier times plus its place among
+    the rows of its own time, so a task sorts the rows of single times only.
     """
-    d = df.withColumn("_bkt", F.floor(F.col(ts_us_col) / F.lit(bucket_width)).cast("long"))
-    part = [*keys, "_bkt"]
-    w = Window.partitionBy(*part).orderBy(ts_us_col, *tiebreak)
-    d = d.withColumn("_rn", F.row_number().over(w) - 1)
-    totals = d.groupBy(*part).agg(F.count(F.lit(1)).alias("_cnt"))
-    wb = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_bkt").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offs = totals.select(*part, F.coalesce(F.sum("_cnt").over(wb), F.lit(0)).alias("_off"))
-    return (d.join(offs, part, "left").withColumn("rank", (F.col("_off") + F.col("_rn")).cast("long"))
-            .drop("_bkt", "_rn", "_off"))
+    w = Window.partitionBy(*keys, ts_us_col).orderBy(*(tiebreak or [ts_us_col]))
+    d = df.withColumns({"_one": F.lit(1).cast("long"), "_rn": F.row_number().over(w) - 1})
+    d = shared_totals(d, keys, ts_us_col, ["_one"], bucket_width, frames=("lt",))
+    return d.withColumn("rank", (F.col("_one_lt") + F.col("_rn")).cast("long")).drop("_one", "_one_lt", "_rn")

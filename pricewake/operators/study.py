@@ -71,10 +71,14 @@ def probe_abnormal_returns(bars: DataFrame, probes: DataFrame,
             F.lit(None).cast("double").alias("close"), F.lit(None).cast("double").alias("m"))
 
     start = F.col("t") - _days(cfg.estimation_days)
+    # All probes look up the same index, so it is asked once for each distinct time.
+    times = probes.groupBy("t").agg(F.array_distinct(F.flatten(F.collect_set("hs"))).alias("hs"))
+    index_probes = times.select(F.lit("b").alias("series"), F.lit(idx).alias("key"), epoch_micros(F.col("t")).alias("o_us"),
+                                F.lit(0).alias("is_data"), F.lit("M").alias("role"))
     u = (data(b, "b", F.lit(None).cast("double"))
          .unionByName(data(aligned, "a", F.col("m")))
          .unionByName(probe("b", F.col("symbol"), F.col("t"), "P"))
-         .unionByName(probe("b", F.lit(idx), F.col("t"), "M"))
+         .unionByName(index_probes, allowMissingColumns=True)
          .unionByName(probe("a", F.col("symbol"), F.col("t"), "W1"))
          .unionByName(probe("a", F.col("symbol"), start, "W0")))
     r = running_totals(u, ["series", "key"], "o_us", ["is_data"],
@@ -107,17 +111,23 @@ def probe_abnormal_returns(bars: DataFrame, probes: DataFrame,
 
     pr = r.filter(F.col("is_data") == 0).join(probes.select("probe_id", "hs"), "probe_id")
     hcol = F.explode(F.concat(F.array(F.lit(0)), F.col("hs"))).alias("h")
-    price_req = pr.filter(F.col("role").isin("P", "M")).select("probe_id", "role", "series", "key", "lt", "le", hcol)
-    price_req = price_req.select("probe_id", "role", "series", "key", "h",
-                                 F.when(F.col("h") == 0, F.col("lt")).otherwise(F.col("le") + F.col("h")).alias("ord"))
+    wanted = F.when(F.col("h") == 0, F.col("lt")).otherwise(F.col("le") + F.col("h")).alias("ord")
+    price_req = pr.filter(F.col("role") == "P").select("probe_id", "role", "series", "key", "o_us", "lt", "le", hcol)
+    price_req = price_req.select("probe_id", "role", "series", "key", "o_us", "h", wanted)
     win_req = pr.filter(F.col("role").isin("W0", "W1")).select(
-        "probe_id", "role", "series", "key", F.lit(0).alias("h"),
+        "probe_id", "role", "series", "key", "o_us", F.lit(0).alias("h"),
         F.when(F.col("role") == "W1", F.col("lt")).otherwise(F.col("lt") + 1).alias("ord"),
         F.col("lt").alias("cnt"))
     req = price_req.withColumn("cnt", F.lit(None).cast("long")).unionByName(win_req)
     got = req.join(lookup, ["series", "key", "ord"], "left")
 
     role, h = F.col("role"), F.col("h")
+    later = F.map_from_entries(F.collect_list(F.when((h > 0) & F.col("close").isNotNull(), F.struct(h, F.col("close")))))
+    index_at = (r.filter(role == "M").select("o_us", "lt", "le")
+                .join(times.select(epoch_micros(F.col("t")).alias("o_us"), "hs"), "o_us").select("o_us", "lt", "le", hcol)
+                .select("o_us", "h", wanted).join(bar_ord.filter(F.col("key") == idx).select("ord", "close"), "ord")
+                .groupBy(F.col("o_us").alias("index_us"))
+                .agg(F.max(F.when(h == 0, F.col("close"))).alias("m0"), later.alias("mh")))
 
     def pick(rl: str, c: str, cond: Column | None = None) -> Column:
         m = role == rl
@@ -127,15 +137,13 @@ def probe_abnormal_returns(bars: DataFrame, probes: DataFrame,
 
     agg = got.groupBy("probe_id").agg(
         pick("P", "close", h == 0).alias("p0"),
-        pick("M", "close", h == 0).alias("m0"),
+        pick("P", "o_us").alias("t_us"),
         F.map_from_entries(F.collect_list(F.when((role == "P") & (h > 0) & F.col("close").isNotNull(),
                                                  F.struct(h, F.col("close"))))).alias("ph"),
-        F.map_from_entries(F.collect_list(F.when((role == "M") & (h > 0) & F.col("close").isNotNull(),
-                                                 F.struct(h, F.col("close"))))).alias("mh"),
         pick("W1", "cnt").alias("b_cnt"), pick("W0", "cnt").alias("a_cnt"),
         *[pick("W1", v).alias(f"e_{v}") for v in MOMENTS],
         *[pick("W0", v).alias(f"s_{v}") for v in MOMENTS],
-    )
+    ).join(index_at, F.col("t_us") == F.col("index_us"), "left")
     n_bars = F.col("b_cnt") - F.col("a_cnt")
     d = {v: F.col(f"e_{v}") - F.col(f"s_{v}") for v in MOMENTS}
     n = d["r"].cast("double")

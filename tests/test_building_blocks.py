@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricewake.operators.asof import asof_neighbours, nearest_within
 from pricewake.operators.dedup import keep_one
 from pricewake.operators.metrics import binary_metrics, safe_corr
-from pricewake.operators.prefix import running_totals, time_rank
+from pricewake.operators.prefix import running_totals, shared_totals, time_rank
 
 
 def _rows_with_hot_key(n=400, seed=3):
@@ -33,6 +33,15 @@ def test_running_totals_equal_plain_window(spark):
     assert sorted(got.select("k", "o", "v", "v_lt", "v_le").collect()) == sorted(want.collect())
 
 
+def test_shared_totals_equal_running_totals(spark):
+    df = spark.createDataFrame(_rows_with_hot_key(), "k string, o long, v long")
+    columns = ["k", "o", "v", "v_lt", "v_le"]
+    for keys in ([], ["k"]):
+        got, want = (totals(df, keys, "o", ["v"], bucket_width=7, frames=("lt", "le")).select(columns)
+                     for totals in (shared_totals, running_totals))
+        assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_time_rank_is_a_global_order(spark):
     rows = [(i, (i * 37) % 11) for i in range(100)]
     df = spark.createDataFrame(rows, "id long, t long")
