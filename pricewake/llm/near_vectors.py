@@ -6,7 +6,8 @@ class that lies within ``sqrt(2 - 2 * least) / 2`` of the border to another cell
 is also that cell's guest. Of two linked vectors in different cells one is
 always that near to the border, so each link is seen in some cell.
 
-A cell is cut into blocks and each pair of blocks is one matrix product. Only
+A cell's own classes are compared with all that visit it, guests never with
+guests. Both are cut into blocks, and each pair of blocks is one matrix product. Only
 each class's number of links and its local group's smallest member leave a
 task, never pairs; groups are then joined into connected components, of which
 the vector with the smallest id is kept.
@@ -32,7 +33,8 @@ from pricewake.llm.tables import written
 
 SAMPLE_ROWS = 50_000  # most vectors that k-means is fitted on
 CELL_ROWS, MOST_CELLS = 1_000, 2_048
-BLOCK_ROWS = 1_024
+BLOCK_ROWS = 1_024  # own classes of a cell in one product
+VISITOR_ROWS = 4 * BLOCK_ROWS
 
 
 def unit(rows: list[np.ndarray], width: int) -> np.ndarray:
@@ -121,46 +123,52 @@ def linked_classes(classes: DataFrame, count: int, width: int, least: float) ->
                 row, cell = np.nonzero(inside)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(cell, pa.int32()), pa.array(home[row], pa.int32()), part.column(1).take(pa.array(row)),
-                     part.column(2).take(pa.array(row)), pa.array([x[i].tobytes() for i in row], pa.binary())],
-                    ["cell", "home", "node", "times", "unit"])
+                     part.column(2).take(pa.array(row)), part.column(0).take(pa.array(row))],
+                    ["cell", "home", "node", "times", "embedding"])
 
-    members = written(classes.select("embedding", "node", "times").mapInArrow(
-        assign, "cell int, home int, node long, times long, unit binary"), "members")
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    kind = classes.schema["embedding"].dataType.simpleString()
+    members = classes.select("embedding", "node", "times").mapInArrow(
+        assign, f"cell int, home int, node long, times long, embedding {kind}")
+    blocks = lambda rows, size: F.ceil(rows / size).cast("int")
     # One row per cell, at most MOST_CELLS.
-    blocked = (members.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("*", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+    sizes = written(members.groupBy("cell").agg(
+        blocks(F.count_if(F.col("home") == F.col("cell")), BLOCK_ROWS).alias("own_blocks"),
+        blocks(F.count("*"), VISITOR_ROWS).alias("visitor_blocks")), "sizes")
+    dealt = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    each = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    as_visitor = F.transform(each("own_blocks"), lambda i: F.struct(
+        F.lit(False).alias("own"), i.alias("one"), dealt("visitor_blocks").alias("two")))
+    as_own = F.transform(each("visitor_blocks"), lambda j: F.struct(
+        F.lit(True).alias("own"), dealt("own_blocks").alias("one"), j.alias("two")))
+    blocked = (members.join(F.broadcast(sizes), "cell").filter("own_blocks > 0")
+               .withColumn("at", F.explode(F.when(F.col("home") == F.col("cell"), F.concat(as_visitor, as_own))
+                                           .otherwise(as_visitor)))
+               .select("cell", "at.*", "home", "node", "times", "embedding"))
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        cell, one, two = key
+        cell = key[0]
         group = group.sort_values("node", ignore_index=True)
-        x = np.frombuffer(b"".join(group["unit"]), float).reshape(len(group), width)
-        home, block, node, times = (group[c].to_numpy() for c in ("home", "block", "node", "times"))
-        first, second = np.flatnonzero(block == one), np.flatnonzero(block == two)
-        a, b = [], []
+        x = unit(list(group["embedding"]), width)
+        home, own, node, times = (group[c].to_numpy() for c in ("home", "own", "node", "times"))
+        first, second = np.flatnonzero(own), np.flatnonzero(~own)
+        a, b = [first[:0]], [first[:0]]
         for start in range(0, len(first), 256):
             part = first[start:start + 256]
             i, j = np.nonzero(x[part] @ x[second].T >= least)
             a.append(part[i])
             b.append(second[j])
-        a, b = np.concatenate([*a, first[:0]]), np.concatenate([*b, first[:0]])
-        keep = (a < b) if one == two else (a != b)
-        keep &= (home[a] == cell) | (home[b] == cell)
-        a, b = a[keep], b[keep]
-        # A pair whose members visit each other's cell counts in the first of the two cells only.
+        a, b = np.concatenate(a), np.concatenate(b)
+        # Pairs within the cell are seen from both sides; those with a guest also in
+        # the guest's cell if a visits it, and count in the first of the two cells.
         inside = visits(x, centroids.value, slack)[1]
-        away = np.where(home[a] == cell, home[b], home[a])
-        own = np.where(home[a] == cell, a, b)
-        keep = (away == cell) | (away > cell) | ~inside[own, away]
+        keep = np.where(home[b] == cell, node[a] < node[b], (home[b] > cell) | ~inside[a, home[b]])
         a, b = a[keep], b[keep]
         links = np.bincount(a, times[b], len(node)) + np.bincount(b, times[a], len(node))
         root = node[least_members(len(node), a, b)]
         some = links > 0
         return pd.DataFrame({"node": node[some], "links": links[some].astype(np.int64), "root": root[some]})
 
-    found = written(blocked.select("cell", "one", "two", "home", "block", "node", "times", "unit")
-                    .groupBy("cell", "one", "two").applyInPandas(compare, "node long, links long, root long"), "links")
+    found = written(blocked.groupBy("cell", "one", "two").applyInPandas(compare, "node long, links long, root long"), "links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     return links, connected(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
