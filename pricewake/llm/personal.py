@@ -3,11 +3,17 @@
 Emails, IP addresses, card numbers and phone numbers have forms of their own.
 They, and keys of at least 16 hexadecimal digits, are seeds. A lexical pattern
 is a name and the sign that ties it to a value, as in ``password=`` or
-``phone:``. Patterns and the values they introduce form a graph. A pattern is as
-good as the share of its values that are held to be personal, a value as good as
-the patterns that introduce it; these scores are worked out in turn over the
-whole corpus. Values of patterns that end above ``least_score`` and that have
-``least_seeds`` seeds are then found as well, whatever their form.
+``"phone":``, or the one or two words next to a value on either side, as in
+``passport number _``. Patterns and the values they introduce form a graph. A
+pattern is as good as the share of its values that are held to be personal, a
+value as good as the patterns that introduce it; these scores are worked out in
+turn over the whole corpus. Values of patterns that end above ``least_score`` and
+that have ``least_seeds`` seeds are then found as well: whatever their form after
+a name and a sign, and with a digit among them next to words.
+
+Words stand next to everything, so a second pass over the texts counts the
+ordinary words in the place of the value. These are never personal; a pattern
+that has too many of them to reach ``least_score`` leaves the graph at once.
 
 Spans count code points, the end exclusive. Defined cases: a null or empty text
 has no spans; equal rows get equal spans; an empty table gives an empty result.
@@ -16,7 +22,9 @@ has no spans; equal rows get equal spans; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -35,8 +43,13 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 VALUE = re.compile(r"""[=:] ?["']?([^\s"',;<>]{6,})""")
-NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*\s?$")
+NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["']?\s?$""")
 LONGEST_NAME = 40
+NUMBERED = re.compile(r"(?<!\S)[^\s\d]*+\d\S*+")
+NOT_A_WORD = re.compile(r"[\d@]")
+WORDS_WITHIN = 80
+LEAST_LENGTH = 6
+LEAST_SCORE, LEAST_SEEDS = 0.6, 3
 KEY = re.compile(r"(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,}")
 SPAN = "struct<start:int,end:int,kind:string>"
 CUE = "struct<pattern:string,value:bigint,seed:boolean,start:int,end:int>"
@@ -87,11 +100,91 @@ def cues(text: str, spans: list[tuple[int, int, str]]) -> list[tuple[str, int, b
         if name:
             start, end = m.span(1)
             seed = bool(KEY.fullmatch(m[1])) or any(a < end and start < b for a, b, _ in spans)
-            pattern = name[0].strip().lower() + text[m.start()]
-            found.append((pattern, xxhash.xxh3_64_intdigest(m[1].encode("utf-8", "surrogatepass")) - 2**63, seed, start, end))
+            found.append((name[1].lower() + text[m.start()], value_hash(m[1]), seed, start, end))
+    return found + word_cues(text, spans, found)
+
+
+def value_hash(value: str) -> int:
+    return xxhash.xxh3_64_intdigest(value.encode("utf-8", "surrogatepass")) - 2**63
+
+
+def word_patterns(left2: str, left: str, right: str, right2: str) -> list[str]:
+    """Patterns of the words around a value, whose place is the underscore."""
+    is_word = lambda w: w[:1].isalpha() and w[-1] not in ":="
+    found = []
+    if is_word(left):
+        found += [f"{left} _", f"{left2} {left} _"] if is_word(left2) else [f"{left} _"]
+    if is_word(right):
+        found += [f"_ {right}", f"_ {right} {right2}"] if is_word(right2) else [f"_ {right}"]
     return found
 
 
+def words_around(text: str, start: int, end: int) -> tuple[str, str, str, str]:
+    """Two lower-case words before and two after a span; empty where none is set off by a blank."""
+    left = text[max(0, start - WORDS_WITHIN):start].rstrip(string.punctuation)
+    right = text[end:end + WORDS_WITHIN].lstrip(string.punctuation)
+    before = left.lower().split() if left[-1:].isspace() else []
+    after = right.lower().split() if right[:1].isspace() else []
+    # The outermost word may be cut.
+    before = before[1:] if start > WORDS_WITHIN else before
+    after = after[:-1] if end + WORDS_WITHIN < len(text) else after
+    return *["", "", *before][-2:], *[*after, "", ""][:2]
+
+
+def word_cues(text: str, spans: list[tuple[int, int, str]],
+              named: list[tuple[str, int, bool, int, int]]) -> list[tuple[str, int, bool, int, int]]:
+    """The same for patterns of words; values are the spans, and other values with a digit."""
+    if not spans and not DIGIT.search(text):
+        return []
+    values = {(a, b): True for a, b, _ in spans}
+    for _, _, seed, a, b in named:
+        if DIGIT.search(text, a, b):
+            values.setdefault((a, b), seed)
+    taken, at = sorted(values), 0
+    reach = 0  # the furthest end of the values that start before a token's end
+    for m in NUMBERED.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            reach, at = max(reach, taken[at][1]), at + 1
+        if reach <= m.start():
+            value = m[0].strip(string.punctuation)
+            start = m.start() + m[0].index(value)
+            values[start, start + len(value)] = bool(KEY.fullmatch(value))
+    return [(pattern, value_hash(text[a:b]), seed, a, b) for (a, b), seed in values.items()
+            for pattern in word_patterns(*words_around(text, a, b))]
+
+
+def ordinary_words(most: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (pattern, word) of distinct ordinary words in the value's place, up to one more than ``most``."""
+    def next_to(pattern: str) -> str:
+        words = pattern.split(" ")
+        return f"_ {words[1]}" if words[0] == "_" else words[-2]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_, near, seen = dict(most), Counter(map(next_to, most)), {}
+        lefts, rights = ({w for w in near if w[:2] != "_ "}, {w[2:] for w in near if w[:2] == "_ "})
+        for batch in batches:
+            for text in batch.column(0) if open_ else ():
+                words = (text.as_py() or "").lower().split()
+                for at, (left, word, right) in enumerate(zip(["", *words], words, [*words[1:], ""])):
+                    if (left in lefts or right in rights) and not NOT_A_WORD.search(word):
+                        left2, right2 = words[at - 2] if at > 1 else "", words[at + 2] if at + 2 < len(words) else ""
+                        for pattern in word_patterns(left2, left, right, right2):
+                            if pattern in open_:
+                                found = seen.setdefault(pattern, set())
+                                found.add(word)
+                                if len(found) > open_[pattern]:
+                                    del open_[pattern]
+                                    beside = next_to(pattern)
+                                    near[beside] -= 1
+                                    if not near[beside]:
+                                        lefts.discard(beside)
+                                        rights.discard(beside[2:] if beside[:2] == "_ " else None)
+        rows = [(p, w) for p, found in seen.items() for w in found]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["pattern", "word"])
+
+    return run
+
+
 def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
     cue = pa.struct([("pattern", pa.string()), ("value", pa.int64()), ("seed", pa.bool_()), ("start", pa.int32()),
@@ -108,14 +201,40 @@ def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "key", "spans", "cues"])
 
 
-def learned_patterns(found: DataFrame, rounds: int = 3, least_score: float = 0.6, least_seeds: int = 3) -> DataFrame:
-    """Patterns whose values are held to be personal, from rows (pattern, value, seed)."""
-    edges = written(found.groupBy("pattern", "value").agg(F.max("seed").cast("double").alias("seed")), "edges")
-    values = edges.select("pattern", "value", "seed", F.col("seed").alias("held"))
+def of_words(pattern: str = "pattern") -> Column:
+    return F.col(pattern).startswith("_ ") | F.col(pattern).endswith(" _")
+
+
+def telling_patterns(found: DataFrame, docs: DataFrame, least_score: float, least_seeds: int) -> DataFrame:
+    """(pattern, ordinary): patterns of words that can reach ``least_score``, and how many ordinary words they have."""
+    value = F.col("value")
+    taught = (found.filter(of_words()).groupBy("pattern")
+              .agg(F.count_distinct(F.when(F.col("seed"), value)).alias("seeds"), F.count_distinct(value).alias("n"))
+              .filter(F.col("seeds") >= least_seeds)
+              .select("pattern", F.greatest(F.lit(0), F.floor(F.col("n") / least_score - F.col("n") - 1)).cast("int").alias("most")))
+    taught = written(taught, "taught")
+    most = {r["pattern"]: r["most"] for r in taught.toLocalIterator()}
+    if not most:
+        return taught.select("pattern", F.lit(0).cast("long").alias("ordinary"))
+    words = docs.select("text").mapInArrow(ordinary_words(most), "pattern string, word string").distinct()
+    counts = words.groupBy("pattern").agg(F.count("*").alias("ordinary"))
+    return written(taught.join(counts, "pattern", "left").select("pattern", "most", F.coalesce("ordinary", F.lit(0)).alias("ordinary"))
+                   .filter("ordinary <= most").select("pattern", F.col("ordinary").cast("long")), "telling")
+
+
+def learned_patterns(found: DataFrame, docs: DataFrame, rounds: int = 3, least_score: float = LEAST_SCORE,
+                     least_seeds: int = LEAST_SEEDS) -> DataFrame:
+    """Patterns whose values are held to be personal, from rows (pattern, value, seed) found in ``docs``."""
+    telling = telling_patterns(found, docs, least_score, least_seeds)
+    found = found.filter(~of_words()).withColumn("ordinary", F.lit(0).cast("long")).select("pattern", "value", "seed", "ordinary").union(
+        found.join(telling, "pattern").select("pattern", "value", "seed", "ordinary"))
+    edges = written(found.groupBy("pattern", "value").agg(F.max("seed").cast("double").alias("seed"), F.max("ordinary").alias("ordinary")),
+                    "edges")
+    values = edges.withColumn("held", F.col("seed"))
     for _ in range(rounds):
         # One more value that is not personal keeps rare patterns low.
         patterns = written(values.groupBy("pattern").agg(
-            (F.sum("held") / (F.count("*") + 1)).alias("score"), F.sum("seed").alias("seeds")), "patterns")
+            (F.sum("held") / (F.count("*") + F.max("ordinary") + 1)).alias("score"), F.sum("seed").alias("seeds")), "patterns")
         by_value = (edges.join(patterns, "pattern").groupBy("value").agg(F.max("seed").alias("is_seed"), F.avg("score").alias("mean")))
         values = edges.join(by_value.select("value", F.greatest("is_seed", "mean").alias("held")), "value")
     return patterns.filter((F.col("score") >= least_score) & (F.col("seeds") >= least_seeds)).select("pattern")
@@ -132,7 +251,8 @@ def all_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                       "scanned")
     found = scanned.select("key", F.explode("cues").alias("cue")).select("key", "cue.*")
     span = F.struct("start", "end", F.lit(LEARNED).alias("kind"))
-    learned = found.join(learned_patterns(found), "pattern").groupBy("key").agg(F.collect_set(span).alias("learned"))
+    long_enough = ~of_words() | (F.col("end") - F.col("start") >= LEAST_LENGTH)
+    learned = found.filter(long_enough).join(learned_patterns(found, docs), "pattern").groupBy("key").agg(F.collect_set(span).alias("learned"))
     return scanned, written(learned, "learned")
 
 

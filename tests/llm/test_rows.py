@@ -49,6 +49,20 @@ def test_personal_data_by_form_and_context(spark):
     assert clean[6] == "then password=<SECRET>, yes" and clean[12] is None and clean[8] == "a@<EMAIL> <EMAIL><EMAIL>"
 
 
+def test_personal_data_next_to_words_and_quoted_names(spark):
+    # Invented data; the keys, numbers and passwords open nothing.
+    keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(6)]
+    texts = [f'my passport number {k} is here, {{"password": "{k[::-1]}"}}' for k in keys] + [
+        "Her passport number X123456, said the clerk", '{"password": "open-sesame"}', "the passport number printed inside",
+        "see the 7654321 of the year 2019"]
+    texts += [f"ask the {i}.{i}.{i}.{i} or the {w} one" for i, w in enumerate("red blue green grey pink black white".split())]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["spans"] for r in personal.find_spans(docs).collect()}
+    assert (got[6], got[7], got[8], got[9]) == ("secret:20:27", "secret:14:25", "", "")
+    clean = {r["doc_id"]: r["text"] for r in personal.redact(docs).collect()}
+    assert clean[6] == "Her passport number <SECRET>, said the clerk"
+
+
 def test_mix_meets_capped_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 30), rng.choice(("a", "a", "a", "b", "c", None)), None) for i in range(3000)]
