@@ -1,7 +1,10 @@
 """Compare versions of texts by sketches that subtract: invertible Bloom lookup tables.
 
 A text is the set of its paragraphs' digests; a paragraph ends at a line break
-or a sentence's end, so that an edit changes what is near to it only. A sketch
+or a sentence's end, so that an edit changes what is near to it only. Longer ones,
+as in tables, code and scripts without blanks, are cut further where a hash of the
+last three words says so, or of the last three characters in a very long word. A
+sketch
 has three rows of ``width`` cells. Each digest is in one cell of each row, and a
 cell holds the number of its digests and their exclusive or. Sketches of two
 texts subtract cell by cell, whereupon common paragraphs cancel. Cells with one
@@ -27,15 +30,38 @@ from pyspark.sql import functions as F
 from pricewake.llm.tables import broadcast_within, text_key, written
 
 PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
+LONG_PARAGRAPH, LONG_WORD, LONGEST_PART = 120, 40, 400
+WORDS_A_PART, CHARS_A_PART = 8, 48
 ROWS, PRINTED_WIDTH = 3, 4
 SWEEPS = 1
 ROOM = 4  # cells in a row for each paragraph of a pair; empty ones take no space
 MOST_TRIES = 12
+TASK_DIGESTS = 100_000  # a task's cells should stay in memory
+
+
+def cut_by_content(paragraph: Column) -> Column:
+    """Parts of a paragraph; where they end depends on the three words or characters before only."""
+    words = F.split(paragraph, r"(?<=\s)(?=\S)")
+    units = F.flatten(F.transform(words, lambda w: F.when(F.char_length(w) > LONG_WORD, F.split(w, "")).otherwise(F.array(w))))
+
+    def marked(units: Column) -> Column:
+        def mark(unit: Column, at: Column) -> Column:
+            every = F.when(F.char_length(unit) == 1, CHARS_A_PART).otherwise(WORDS_A_PART)
+            ends = F.pmod(F.xxhash64(F.get(units, at - 2), F.get(units, at - 1), unit), every) == 0
+            return F.when(ends, F.concat(unit, F.lit("\n"))).otherwise(unit)  # paragraphs have no line breaks
+
+        return F.array_join(F.transform(units, mark), "")
+
+    # Within an array, the units are worked out once and not for each of them.
+    parts = F.split(F.transform(F.array(units), marked)[0], "\n")
+    # Text that repeats itself may have no such place.
+    return F.flatten(F.transform(parts, lambda p: F.regexp_extract_all(p, F.lit(f"(?s).{{1,{LONGEST_PART}}}"), F.lit(0))))
 
 
 def paragraphs(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs."""
+    """Distinct 64-bit digests of a text's paragraphs, long ones in parts."""
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
+    parts = F.flatten(F.transform(parts, lambda p: F.when(F.char_length(p) > LONG_PARAGRAPH, cut_by_content(p)).otherwise(F.array(p))))
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -81,7 +107,7 @@ def merged(cells: DataFrame) -> DataFrame:
 
 
 def subtract(pairs: DataFrame) -> DataFrame:
-    """Subtract sketches of ``width`` for rows (pair, width, a, b) and peel the rest.
+    """Subtract sketches of ``width`` for rows (pair, width, a, b), dealt by pair, and peel the rest.
 
     One row per pair that differs: how many digests only a and only b has, and
     whether cells were left.
@@ -90,7 +116,7 @@ def subtract(pairs: DataFrame) -> DataFrame:
         return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(count).cast("long").alias("count")))
 
     signed = F.concat(counted("a", 1), counted("b", -1))
-    items = pairs.repartition("pair").select("pair", "width", F.explode(signed).alias("i")).select("pair", "width", "i.*")
+    items = pairs.select("pair", "width", F.explode(signed).alias("i")).select("pair", "width", "i.*")
     digest = F.col("digest")
     cells = merged(items.withColumn("test", check(digest)).withColumn(
         "cell", F.explode(F.array(*[cell(digest, r, F.col("width")) for r in range(ROWS)]))))
@@ -101,17 +127,27 @@ def subtract(pairs: DataFrame) -> DataFrame:
                                     F.max(~noted).alias("left"))
 
 
-def likeness(pairs: DataFrame, first_width: Column | None = None) -> DataFrame:
-    """(pair, likeness) for rows (pair, a, b) of digest arrays: common paragraphs to all paragraphs."""
+def likeness(pairs: DataFrame, first_width: Column | None = None, digests: int = 0) -> DataFrame:
+    """(pair, likeness) for rows (pair, a, b) of digest arrays: common paragraphs to all paragraphs.
+
+    ``digests`` says about how many there are, for the number of tasks.
+    """
+    tasks = max(digests // TASK_DIGESTS, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     width = first_width if first_width is not None else (F.size("a") + F.size("b")) * ROOM
     open_, found = pairs.withColumn("width", width.cast("long") + 8), []
     for _ in range(MOST_TRIES):
-        result = written(open_.join(subtract(open_), "pair", "left").withColumn(
-            "left", F.coalesce("left", F.lit(False))), "subtracted")
-        union = F.size("a") + F.coalesce("only_b", F.lit(0))
+        # With the join's own filter set here, one shuffle serves both of its sides.
+        open_ = open_.filter("pair is not null").repartition(tasks, "pair")
+        left = F.coalesce("left", F.lit(False))
+        # Only pairs that are tried again need their digests.
+        result = written(open_.join(subtract(open_), "pair", "left").select(
+            "pair", "width", F.size("a").alias("n"), "only_a", "only_b", left.alias("left"),
+            *[F.when(left, F.col(c)).alias(c) for c in ("a", "b")]), "subtracted")
+        union = F.col("n") + F.coalesce("only_b", F.lit(0))
         found.append(result.filter("not left").select("pair", F.when(union == 0, 1.0).otherwise(
-            (F.size("a") - F.coalesce("only_a", F.lit(0))) / union).alias("likeness")))
+            (F.col("n") - F.coalesce("only_a", F.lit(0))) / union).alias("likeness")))
         open_ = result.filter("left").select(*pairs.columns, (F.col("width") * 4).alias("width"))
+        tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if open_.isEmpty():
             return reduce(DataFrame.union, found)
     raise RuntimeError("some pairs of texts could not be told apart")
@@ -152,12 +188,15 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     versions = written(
         rows.join(heads, F.col("key") == F.col("to")).withColumn("edited", F.concat(stays, "head"))
         .select("doc_id", "key", "next_key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                paragraphs(F.col("text")).alias("own"), paragraphs(F.col("edited")).alias("edited")), "versions")
-    once = versions.dropDuplicates(["key"])
+                paragraphs(F.col("text")).alias("own"), paragraphs(F.col("edited")).alias("edited"))
+        # The join has brought equal keys together, so that this needs no shuffle.
+        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("key"))), "versions")
+    once = versions.filter("place = 1")
     following = once.select(F.col("key").alias("_key"), F.col("own").alias("b"))
     pairs = once.select(F.concat(F.lit("e"), "key").alias("pair"), F.col("own").alias("a"), F.col("edited").alias("b")).union(
         once.join(following, F.col("next_key") == F.col("_key")).select(F.concat(F.lit("n"), "key"), "own", "b"))
-    near = likeness(pairs)
+    digests = once.agg(F.sum(3 * F.size("own") + F.size("edited"))).first()[0] or 0
+    near = likeness(pairs, digests=digests)
     of = lambda mark: near.filter(F.col("pair").startswith(mark)).select(
         F.substring("pair", 2, 30).cast("long").alias(f"_{mark}"), F.col("likeness").alias(f"near_{mark}"))
     return (versions.join(of("e"), F.col("key") == F.col("_e")).join(of("n"), F.col("key") == F.col("_n"))

@@ -108,6 +108,18 @@ def test_edits_take_the_next_documents_start(spark):
     assert len({r["fingerprint"] for r in got if r["doc_id"] in (5, 9)}) == 1
 
 
+def test_edits_leave_most_of_texts_without_sentences(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(300)]
+    texts = [" ".join(rng.choices(words, k=600)), "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(3000)),
+             "\t".join(rng.choices(words, k=600)), "".join(rng.choices("0123456789abcdef", k=3000)), "ab" * 3000]
+    got = sketches.compare_edits(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)).collect()
+    assert len(got) == len(texts)
+    for r in got:  # two thirds stay and one third is replaced: half of all parts are common
+        # The last text repeats itself, and repeated parts count once.
+        assert r["near_edited"] > (0.35 if r["doc_id"] < 4 else 0), r["doc_id"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_text.near_duplicates(none).count() == 0
