@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pricewake.llm.tables import written
 
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-LINK = r"""(?i)href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
+LINK = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
 class Rule(NamedTuple):

@@ -110,6 +110,13 @@ def test_urls_by_rule_and_trust(spark):
     assert got[2]["rule"] == "good.com/ads/" and got[4]["trust"] > 0 and got[5]["distrust"] > 0
 
 
+def test_links_without_a_scheme_carry_distrust(spark):
+    rows = [(1, "http://bad.com/a", ""), (2, "http://shady.org/", '<a href="//bad.com/x">x</a> <a href="/own//path">y</a>')]
+    got = {r["page_id"]: r for r in url_trust.judge_urls(spark.createDataFrame(
+        rows, "page_id long, url string, html string"), (url_trust.Rule("bad.com/", "block"),)).collect()}
+    assert got[2]["verdict"] == "block" and got[2]["distrust"] > 0
+
+
 def test_archives_round_trip_in_chunks(spark, tmp_path):
     rows = [(1, "http://a/", "x" * 150), (2, "http://b/", "x" * 150), (3, None, "é\r\n\r\nWARC/1.0\r\nWARC-Type: no\r\n" * 40),
             (4, "http://a/\r\nb: c", None), (5, "u", "short"), (6, "u", "short"), (1, "http://a/", "x" * 150)]
