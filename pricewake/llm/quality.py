@@ -46,7 +46,7 @@ class TokenHashes(dict):
     def __missing__(self, token: bytes) -> tuple[int, int]:
         if len(self) > 300_000:
             self.clear()
-        shape = token[:64]
+        shape = token
         for pattern, by in RUNS:
             shape = pattern.sub(by, shape)
         found = self[token] = (xxhash.xxh3_64_intdigest(token.lower().strip(EDGES)),

@@ -98,6 +98,12 @@ def test_grades_hold_on_unseen_texts(spark):
     assert quality.select_good(docs, ratings.limit(0)).count() == 902
 
 
+def test_shapes_cover_whole_tokens():
+    hashes = quality.TokenHashes()
+    assert hashes[b"-a" * 40 + b"9"][1] != hashes[b"-a" * 40 + b"Z"][1]
+    assert hashes[b"a" * 90 + b"9"][1] == hashes[b"b" * 70 + b"12"][1]
+
+
 def test_urls_by_rule_and_trust(spark):
     rules = (url_trust.Rule("good.com/", "allow"), url_trust.Rule("good.com/ads/", "block"), url_trust.Rule("bad.com/", "block"))
     link = '<a href="http://{}/x">x</a>'
