@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewake.llm import bpe, mixing, near_text, near_vectors, personal, quality, repeats, sketches, url_trust, warc
+from pricewake.llm import bpe, infilling, mixing, near_text, near_vectors, personal, quality, repeats, sketches, url_trust, warc
 
 URL_RULES = (
     url_trust.Rule("com/", "allow"),
@@ -82,3 +82,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and an edited version, and how alike they are."""
     return sketches.compare_edits(table(spark, folder, "documents"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every document for fill-in-the-middle training and restore it again."""
+    return infilling.example_digests(table(spark, folder, "documents"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +56,28 @@ def broadcast_within(df: DataFrame, row_bytes: Column | int, limit_bytes: int =
 def columns_of(df: DataFrame, *more: str) -> str:
     """The schema of ``df`` with ``more`` columns, for functions that map batches."""
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), *more])
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 512, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches cut into slices of at most ``rows`` rows, fewer where these are large."""
+    for batch in batches:
+        at = 0
+        while at < batch.num_rows:
+            part = batch.slice(at, rows)
+            part = part.slice(0, max(1, int(part.num_rows * min(1, size / max(1, part.nbytes)))))
+            yield part
+            at += part.num_rows
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, heavy: int = 1000) -> DataFrame:
+    """Left join ``rows`` with ``table``, which has at most one row per ``key``, however uneven the keys of ``rows``.
+
+    At most ``heavy`` keys can each hold a ``heavy``-th of all rows. Their rows of ``table`` are
+    broadcast, so that no task gets all rows of such a key; the others meet by a shuffle.
+    Both should be written tables, as they are read more than once.
+    """
+    least = max(1, rows.count() // heavy)
+    often = F.broadcast(rows.groupBy(key).agg(F.count("*").alias("_n")).filter(F.col("_n") > least).select(key))
+    hot = F.broadcast(table.join(often, key, "left_semi"))
+    return (rows.join(often, key, "left_semi").join(hot, key, "left")
+            .unionByName(rows.join(often, key, "left_anti").join(table, key, "left")))
