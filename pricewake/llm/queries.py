@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewake.llm import bpe, infilling, mixing, near_text, near_vectors, personal, quality, repeats, sketches, url_trust, warc
+from pricewake.llm import (bpe, infilling, mixing, near_text, near_vectors, personal, quality, repeats, sketches,
+                           toxicity, trie, url_trust, warc)
 
 URL_RULES = (
     url_trust.Rule("com/", "allow"),
@@ -87,3 +88,13 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every document for fill-in-the-middle training and restore it again."""
     return infilling.example_digests(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels."""
+    return toxicity.held_out_scores(table(spark, folder, "documents"), table(spark, folder, "labels").select("doc_id", "toxic"))
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shared beginning of the conversations, with what sharing it saves."""
+    return trie.prefix_tree(trie.with_shared_openings(trie.turn_marks(table(spark, folder, "conversations"))))
