@@ -55,19 +55,40 @@ def canonical_code(c: Column) -> Column:
     return F.regexp_replace(strip_ws(c), "^0+", "")
 
 
-def company_slug(c: Column, legal_forms: Sequence[str], max_chars: int | None = None) -> Column:
-    """File-name key of a company: its folded words in upper case, joined by '_', without closing legal forms.
+@lru_cache(maxsize=1)
+def plain_letters() -> dict[str, str]:
+    """Characters whose compatibility decomposition, without its combining marks, is other ASCII text."""
+    out = {}
+    for cp in range(0xA0, 0x10000):
+        ch = chr(cp)
+        parts = unicodedata.normalize("NFKD", ch)
+        base = "".join(c for c in parts if not unicodedata.combining(c) and c.isascii())
+        if base and parts != ch:
+            out[ch] = base
+    return out
+
+
+LEGAL_FORMS = ("S.A. - EM RECUPERACAO", "S.A.", "S.A", "S/A", "LTDA.", "LTDA")
+INNER_LEGAL_FORMS = ("SA",)
+
+
+def company_slug(c: Column, legal_forms: Sequence[str] = LEGAL_FORMS, inner_forms: Sequence[str] = INNER_LEGAL_FORMS,
+                 max_chars: int = 40) -> Column:
+    """File-name key of a company: its words in plain capitals, joined by '_', without legal forms.
 
-    ``legal_forms`` are folded words such as 'sa' or 'ltda'; points and slashes
-    inside a form ('S.A.', 'S/A') do not matter. Of a name longer than
-    ``max_chars`` whole words are kept as far as they fit, or a part of the first.
+    ``legal_forms`` go wherever they stand between blanks or the ends of the
+    name, the longest first; ``inner_forms`` only where another word follows.
     """
-    words = F.filter(F.split(F.regexp_replace(fold_text(c), "[./']", ""), "[^a-z0-9]+"), lambda w: w != "")
-    closing = "|".join(re.escape(f) for f in legal_forms)
-    name = F.array_join(words, "_")
-    if closing:
-        name = F.regexp_replace(name, f"(_({closing}))+$", "")
-    if max_chars is not None:
-        whole = F.regexp_extract(name, f"^(.{{1,{max_chars}}})(_|$)", 1)
-        name = F.when(whole != "", whole).otherwise(F.substring(name, 1, max_chars))
-    return F.upper(name)
+    single = {k: v for k, v in plain_letters().items() if len(v) == 1}
+    several = {k: v for k, v in plain_letters().items() if len(v) > 1}
+    name = F.translate(F.coalesce(c, F.lit("")), "".join(single), "".join(single.values()))
+    spelled = F.create_map(*[F.lit(x) for pair in several.items() for x in pair])
+    in_full = F.array_join(F.transform(F.split(name, ""), lambda x: F.coalesce(F.try_element_at(spelled, x), x)), "")
+    name = F.when(name.rlike("[" + "".join(several) + "]"), in_full).otherwise(name)
+    name = F.regexp_replace(F.upper(F.regexp_replace(name, r"\p{M}+", "")), r"\s+", " ")
+    forms = [re.escape(f) for f in sorted(legal_forms, key=len, reverse=True)]
+    forms += [re.escape(f) + "(?= [^A-Z0-9]*[A-Z0-9])" for f in inner_forms]
+    if forms:
+        name = F.regexp_replace(name, rf"(?<!\S)(?:{'|'.join(forms)})(?!\S)", "")
+    words = F.btrim(F.regexp_replace(F.regexp_replace(name, "[^A-Z0-9 ]", ""), " +", " "))
+    return F.substring(F.replace(words, F.lit(" "), F.lit("_")), 1, max_chars)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewake.functions.text import company_slug
+from pricewake.operators import archive
 from pricewake.operators import documents as docs
 from pricewake.operators import external
 from pricewake.operators import labels as lb
+from pricewake.operators import relabel
 from pricewake.plans import layers
 from pricewake.plans.run import Run
 from pricewake.sources import pages as pg
@@ -107,3 +110,73 @@ def batch_label(spark: SparkSession, data_dir: str, labeller: external.Labeller,
 def labelling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the merged label cache per text source, tone and intensity; texts, materiality, top errors."""
     return docs.labelling_summary(layers.merged_labels(Run.of(spark, data_dir)))
+
+
+def document_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored or fetched filing document with its readable text; missing ones are fetched first.
+
+    ``web_documents`` holds what the filings' links returned. Fetched files are kept for later runs, which
+    ask only for what failed. Counts of fetched, skipped and failed filings go to the run's ``archive_counts``.
+    """
+    run = Run.of(spark, data_dir)
+
+    def build() -> DataFrame:
+        folder = run.kept("documents")
+        statuses = archive.complete_archive(layers.silver_filings(run), run.raw("filing_files"), run.raw("web_documents"), folder)
+        run.table("archive_counts", lambda: external.fetch_counts(statuses))
+        return archive.archive_texts(run.raw("filing_files"), folder)
+
+    return run.table("document_archive", build)
+
+
+def fetch_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every missing document's fetch: ingest_seq, path, url and status fetched, skipped or failed."""
+    run = Run.of(spark, data_dir)
+    return archive.judged_fetches(docs.wanted_documents(layers.silver_filings(run), run.raw("filing_files")), run.raw("web_documents"))
+
+
+def unlabelled_events(run: Run, cache: DataFrame) -> DataFrame:
+    """Events without a successful label in ``cache``, with the text of their document."""
+    pending = layers.keyword_events(run).join(cache.filter("ok").select("event_id"), "event_id", "left_anti").select(
+        "event_id", "subject", "category", "download_url").checkpoint()
+    web = run.raw("web_documents").filter("status = 200").join(
+        pending.select(F.col("download_url").alias("url")).distinct(), "url", "left_semi").select("url", "content")
+    matches = match_documents(run.spark, run.data_dir).join(pending.select("event_id"), "event_id", "left_semi").select(
+        "event_id", "path")
+    files = archive.with_text(run.raw("filing_files").join(matches.select("path").distinct(), "path", "left_semi"))
+    matched = matches.join(files, "path").select("event_id", F.col("text").alias("match_text"))
+    return relabel.event_texts(pending, archive.with_text(web), matched).checkpoint()
+
+
+def keyword_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment, intensity and materiality that the keyword lexicon gives each event without a label."""
+    run = Run.of(spark, data_dir)
+    work = unlabelled_events(run, layers.merged_labels(run))
+    return relabel.keyword_labeller(layers.lexicon(run))(work).select(*relabel.CACHE_COLUMNS[1:])
+
+
+def label_refresh(spark: SparkSession, data_dir: str, labeller: relabel.RowLabeller | None = None) -> DataFrame:
+    """The label cache after every pending event was labelled from its document, one row per event.
+
+    ``labeller`` defaults to the keyword lexicon. Answers are kept for later runs.
+    """
+    run = Run.of(spark, data_dir)
+    folder, cache = run.kept("label-log"), run.raw("label_cache")
+    work = unlabelled_events(run, relabel.refreshed_cache(cache, folder))
+    relabel.label_in_parts(work, labeller or relabel.keyword_labeller(layers.lexicon(run)), folder)
+    return relabel.refreshed_cache(cache, folder).drop("ingest_seq")
+
+
+def collection_windows(spark: SparkSession, data_dir: str, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Monthly work list of a backfill over the years of the stored pages."""
+    return pg.collection_windows(Run.of(spark, data_dir).raw("source_pages"), first_year, last_year)
+
+
+def backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that a backfill must still fetch: absent or damaged ones."""
+    return pg.backfill_gaps(Run.of(spark, data_dir).raw("source_pages"), collection_windows(spark, data_dir))
+
+
+def company_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folder and file-name key of every filing's document, from the company's legal name."""
+    return Run.of(spark, data_dir).raw("filing_records").select("ingest_seq", company_slug(F.col("company_original")).alias("slug"))

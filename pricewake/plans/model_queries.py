@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewake.operators import model_store as ms
 from pricewake.operators import models as md
 from pricewake.operators.features import FEATURE_COLUMNS, feature_names
+from pricewake.operators.metrics import predicted_class
 from pricewake.operators.splits import expanding_folds
 from pricewake.plans import layers
 from pricewake.plans.run import Run
@@ -52,6 +54,31 @@ def _save(run: Run, name: str, models: dict[str, md.GBTClassificationModel], man
     md.save_manifest(run.spark, run.path(f"models/{name}/manifest"), manifest)
 
 
+def production_models(run: Run) -> dict[str, md.GBTClassificationModel]:
+    """Both stages fitted on all rows."""
+    def build() -> dict:
+        data = layers.training(run)
+        return {"gate": md.fit_binary(data, F.col("moved"), md.GATE, "weight_gate"),
+                "direction": md.fit_binary(data.filter("moved = 1"), (F.col("target") == 1).cast("int"), md.DIRECTION)}
+    return run.memo("production", build)
+
+
+def published_models(run: Run, seed_store: str | None = None) -> ms.Published:
+    """The models last published for this input folder; else those of ``seed_store``; else the run's, published now."""
+    store = run.kept("models")
+    found = ms.load(run.spark, store) or (ms.load(run.spark, seed_store) if seed_store else None)
+    if found is None:
+        publish_models(run)
+        found = ms.load(run.spark, store)
+    return found
+
+
+def publish_models(run: Run, **metrics) -> str:
+    """Publish the run's production models and return their version."""
+    manifest = _manifest(run, "cascade", md.GATE, **metrics) | {"classes": {"up": "up", "down": "down"}}
+    return ms.publish(run.spark, run.kept("models"), production_models(run), manifest)
+
+
 def gate_models(run: Run) -> dict:
     """Gate fitted on the production training part (holdout) and on all rows (production)."""
     def build() -> dict:
@@ -60,7 +87,7 @@ def gate_models(run: Run) -> dict:
         test = data.filter(F.col("prod_split") == "test")
         holdout = md.fit_binary(train, F.col("moved"), md.GATE, "weight_gate")
         auc = md.unrounded_auc(md.positive_probability(holdout, test, "p_move"), "moved", "p_move")
-        production = md.fit_binary(data, F.col("moved"), md.GATE, "weight_gate")
+        production = production_models(run)["gate"]
         _save(run, "gate", {"holdout": holdout, "production": production},
               _manifest(run, "gate", md.GATE, holdout_auc=auc))
         return {"holdout": holdout, "production": production, "holdout_auc": auc}
@@ -76,7 +103,7 @@ def direction_models(run: Run) -> dict:
         holdout = md.fit_binary(train, up, md.DIRECTION)
         counts = train.agg(F.count_if(F.col("target") == 1).alias("ups"),
                            F.count_if(F.col("target") == -1).alias("downs")).first()
-        production = md.fit_binary(movers, up, md.DIRECTION)
+        production = production_models(run)["direction"]
         test = movers.filter(F.col("prod_split") == "test").withColumn("up", up)
         auc = md.unrounded_auc(md.positive_probability(holdout, test, "p_up"), "up", "p_up")
         _save(run, "direction", {"holdout": holdout, "production": production},
@@ -168,13 +195,21 @@ def _cascade(gate, direction, rows: DataFrame) -> DataFrame:
 
 
 def cascade_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both production stages score every event of the training dataset."""
+    """Both production stages score every event of the training dataset; models not yet published are."""
     run = Run.of(spark, data_dir)
-    g, d = gate_models(run), direction_models(run)
-    return _cascade(g["production"], d["production"], layers.training(run)).select(
+    stages = production_models(run)
+    if ms.current_version(spark, run.kept("models")) is None:
+        publish_models(run)
+    return _cascade(stages["gate"], stages["direction"], layers.training(run)).select(
         "event_id", "p_move", "p_up", "predicted_move", "predicted_up")
 
 
+def published_model_scores(spark: SparkSession, data_dir: str, seed_store: str | None = None) -> DataFrame:
+    """Scores of every event of the training dataset by the models last published; nothing is fitted if there are any."""
+    run = Run.of(spark, data_dir)
+    return ms.published_scores(published_models(run, seed_store), layers.training(run), _names(run))
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production-train rows scored in-sample; the last 15% by models fitted on the first 85% only."""
     run = Run.of(spark, data_dir)
@@ -235,19 +270,28 @@ def new_events(run: Run) -> DataFrame:
 
 
 def score_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three probabilities and the top five attributions of each newly arrived event.
+    """Three probabilities and the top five attributions of each event without an outcome.
 
-    Features come from the run's history with its frozen vocabulary; the
-    three-class models are those of the run.
+    Features come from the run's history; models, feature order and threshold are those last published.
+    A move is up or down as the direction stage says, so the three probabilities add up to 1.
     """
     from pricewake.operators import attribution as at
     run = Run.of(spark, data_dir)
-    models = three_class_models(run)["models"]
 
     def build() -> DataFrame:
-        rows = new_events(run)
-        scored = md.three_class_probabilities(models, rows).select("event_id", "p_down", "p_flat", "p_up", "predicted")
-        attr = at.three_class_attribution(models, rows, _background(run), _names(run))
+        models = published_models(run)
+        names = models.manifest["features"]
+
+        def score(rows: DataFrame) -> DataFrame:
+            p, up = F.col("_p_move"), F.col("_p_up")
+            scored = ms.cascade(models, rows).withColumns({"p_down": p * (1 - up), "p_flat": 1 - p, "p_up": p * up})
+            return scored.withColumn("predicted", predicted_class(F.col("p_down"), F.col("p_flat"), F.col("p_up")))
+
+        rows = ms.align_features(new_events(run), names, _names(run)).select("event_id", "x").checkpoint()
+        background = run.table("new_event_background", lambda: at.background_sample(
+            ms.align_features(layers.training(run), names, _names(run))))
+        scored = score(rows).select("event_id", "p_down", "p_flat", "p_up", "predicted")
+        attr = at.class_attribution(score, rows, background, names)
         top = at.top_features(attr, scored).groupBy("event_id").agg(
             F.array_sort(F.collect_list(F.struct("rank", "feature", "value"))).alias("top_features"))
         return scored.join(top, "event_id", "left").select(
@@ -293,28 +337,24 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_publish(spark: SparkSession, data_dir: str, labeller=None, as_of: dt.datetime | None = None) -> DataFrame:
     """The weekly job: label pending events (when a labeller is given), build the dataset, fit both
-    stages, evaluate, and publish models, predictions and the report under one dated folder.
+    stages, evaluate, and publish the models with their predictions and report.
 
-    Returns one row describing what was published.
+    Scoring in any later session uses what was published last. Returns one row describing it.
     """
     run = Run.of(spark, data_dir)
     if labeller is not None:
         from pricewake.plans.document_queries import batch_label
         new_labels = batch_label(spark, data_dir, labeller)
         run = Run.install(Run(spark, data_dir, run.cfg, extra_rows={"label_cache": new_labels}))
-    stamp = (as_of or dt.datetime(2026, 4, 1)).strftime("%Y%m%dT%H%M")
+    stamp = (as_of or dt.datetime.now()).strftime("%Y%m%dT%H%M")
     g, d = gate_models(run), direction_models(run)
     cv = temporal_cv(spark, data_dir).first()
     preds = holdout_predictions(spark, data_dir)
     report = training_report(spark, data_dir)
-    folder = run.path(f"published/{stamp}")
-    preds.write.mode("overwrite").parquet(f"{folder}/holdout_predictions")
-    report.write.mode("overwrite").json(f"{folder}/training_report")
-    for name, bundle in (("gate", g), ("direction", d)):
-        md.save_model(bundle["production"], f"{folder}/models/{name}")
-        md.save_manifest(spark, f"{folder}/models/{name}/manifest",
-                         _manifest(run, name, md.GATE if name == "gate" else md.DIRECTION,
-                                   holdout_auc=bundle["holdout_auc"]))
+    version = publish_models(run, gate_holdout_auc=g["holdout_auc"], direction_holdout_auc=d["holdout_auc"])
+    folder = f"{run.kept('models')}/versions/{version}"
+    preds.write.parquet(f"{folder}/holdout_predictions")
+    report.write.json(f"{folder}/training_report")
     rows = layers.training(run).count()
     return spark.createDataFrame(
         [(stamp, folder, rows, g["holdout_auc"], d["holdout_auc"], cv["folds_used"], cv["auc_mean"], cv["auc_std"],

@@ -9,6 +9,12 @@ from pricewake.operators.events import EVENT_COLUMNS
 from pricewake.operators.refine import RATIO_COLUMNS, SILVER_FILING_COLUMNS
 from pricewake.plans import layers
 from pricewake.plans.run import Run
+from pricewake.sources import html_ratios
+
+# Header labels of the fetched ratio screen and the column each becomes.
+RATIO_SCREEN = {"Symbol": "symbol", "Price": "price", "P/E": "pe", "P/B": "pb", "EV/EBITDA": "ev_ebitda", "ROE": "roe",
+                "ROIC": "roic", "Net Mrg.": "net_margin", "Net Debt/Equity": "net_debt_equity", "Div.Yield": "dividend_yield",
+                "Equity": "equity"}
 
 
 def silver_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +63,14 @@ def pending_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysable events with symbol, sector, category, tone, intensity (written)."""
     return layers.events(Run.of(spark, data_dir)).select(*EVENT_COLUMNS)
+
+
+def fundamentals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fundamentals of the listed companies from the fetched ratio screens (written), one row per company and day.
+
+    Pages without a ratio table are listed in the run's ``ratio_pages_without_table``.
+    """
+    run = Run.of(spark, data_dir)
+    read = run.table("ratio_pages_read", lambda: html_ratios.read_ratio_pages(run.raw("ratio_pages"), RATIO_SCREEN))
+    run.table("ratio_pages_without_table", lambda: read.filter("not has_table").select("page_id"))
+    return run.table("fundamentals_daily", lambda: html_ratios.daily_ratios(read, run.raw("companies"), RATIO_SCREEN))

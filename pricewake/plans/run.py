@@ -9,6 +9,7 @@ and it keeps a DAG that many features share from being recomputed per action.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 import uuid
@@ -90,6 +91,11 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def kept(self, name: str) -> str:
+        """A folder for what outlives the session: the same for every run over this input folder."""
+        source = hashlib.sha256(os.path.abspath(self.data_dir).encode()).hexdigest()[:16]
+        return f"{lake_root(self.spark)}/pricewake-kept/{source}/{name}"
+
     def table(self, name: str, build: Callable[[], DataFrame],
               partition_by: Sequence[str] = ()) -> DataFrame:
         """Build, write and read back ``name`` once per run."""

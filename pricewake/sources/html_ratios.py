@@ -1,62 +1,117 @@
-"""Fundamentals from scraped HTML pages: the first table of each page as typed ratio rows.
-
-A results page lists one row per traded symbol with a header row of labels.
-Cells are cut out with Spark's regular-expression functions, paired with the
-header labels, kept for the tracked symbols only, renamed and typed with the
-local number format ('.' thousands, ',' decimal, '%' dropped, percent units
-kept). Each page is parsed inside its own row, so pages spread over tasks
-like any other rows.
+"""Fundamentals from fetched HTML pages: the first table of each page as typed ratio rows.
+
+Pages are read by an HTML parser inside tasks, since cells hold links, tips and
+character references; each page gives its table's rows as strings. Choosing the
+listed companies, typing the numbers and keeping one row per company and day
+are Spark's work. The caller says which header label becomes which column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from html.parser import HTMLParser
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewake.functions import parse_locale_number, strip_ws
+from pricewake.functions import parse_locale_number
+from pricewake.functions.shipping import ship_by_value
+from pricewake.operators.dedup import keep_one
 from pricewake.operators.joins import broadcast_if_small
 
-# Header labels of the ratio results page and the column each becomes.
-HEADER_COLUMNS = {
-    "Papel": "symbol",
-    "Cotação": "price",
-    "P/L": "pe",
-    "P/VP": "pb",
-    "EV/EBITDA": "ev_ebitda",
-    "ROE": "roe",
-    "ROIC": "roic",
-    "Mrg. Líq.": "net_margin",
-    "Dív.Líq/ Patrim.": "net_debt_equity",
-    "Div.Yield": "dividend_yield",
-    "Patrim. Líq": "equity",
-}
-SYMBOL_COLUMN = "symbol"
-
-
-def _cells(html, tag: str):
-    """Inner text of every <tag>...</tag> in order: tags inside removed, blanks trimmed."""
-    inner = F.regexp_extract_all(html, F.lit(rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}>"), 1)
-    return F.transform(inner, lambda c: strip_ws(F.regexp_replace(F.regexp_replace(c, r"<[^>]*>", ""), "&nbsp;", " ")))
-
-
-def ratio_rows(pages: DataFrame, symbols: DataFrame, columns: Mapping[str, str] = HEADER_COLUMNS) -> DataFrame:
-    """(symbol, <ratio columns as doubles>, collected_on) for tracked symbols found in each page's first table.
-
-    ``pages``: (page_id, html, collected_on); ``symbols``: (symbol) to keep.
-    Labels absent from a page give nulls; unparseable numbers give nulls.
+SYMBOL = "symbol"
+
+
+class FirstTable(HTMLParser):
+    """The rows of a page's first table as lists of cell texts; tables inside its cells count as their text."""
+
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=True)
+        self.rows: list[list[str]] = []
+        self.depth, self.done, self.cell = 0, False, None
+        self.feed(html)
+        self.close()
+        self._end_cell()
+
+    def _end_cell(self) -> None:
+        if self.cell is not None:
+            width, parts = self.cell
+            self.rows[-1] += ["".join(parts).strip()] + [""] * (width - 1)
+            self.cell = None
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.done:
+            return
+        if tag == "table":
+            self.depth += 1
+        elif self.depth == 1 and tag == "tr":
+            self._end_cell()
+            self.rows.append([])
+        elif self.depth == 1 and tag in ("td", "th"):
+            self._end_cell()
+            if not self.rows:
+                self.rows.append([])
+            span = dict(attrs).get("colspan") or "1"
+            self.cell = (min(int(span), 1000) if span.isdecimal() and int(span) else 1, [])
+
+    def handle_endtag(self, tag: str) -> None:
+        if self.depth == 1 and tag in ("td", "th", "tr", "table"):
+            self._end_cell()
+        if tag == "table" and self.depth:
+            self.depth -= 1
+            self.done = self.done or not self.depth
+
+    def handle_data(self, data: str) -> None:
+        if self.cell is not None and not self.done:
+            self.cell[1].append(data)
+
+
+def table_rows(html: str | None, labels: list[str]) -> list[list[str | None]] | None:
+    """Cells under ``labels``, for each row below the header; None without a header that has the first label."""
+    rows = FirstTable(html or "").rows
+    at = next((i for i, row in enumerate(rows) if labels[0] in row), None)
+    if at is None:
+        return None
+    places = [rows[at].index(label) if label in rows[at] else None for label in labels]
+    return [[None if p is None or p >= len(row) else row[p] for p in places] for row in rows[at + 1:]]
+
+
+def read_ratio_pages(pages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """(page_id, fetched_at, row, cells) of ``pages`` (page_id, fetched_at, html); ``cells`` follow ``columns``.
+
+    A page without a ratio table gives one row with null ``cells``.
     """
-    table = F.regexp_extract(F.col("html"), r"(?is)<table\b.*?</table>", 0)
-    d = pages.select("page_id", "collected_on", table.alias("t"))
-    d = d.select("page_id", "collected_on", _cells(F.col("t"), "th").alias("header"),
-                 F.posexplode(F.regexp_extract_all(F.col("t"), F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr>"), 1)).alias("row", "tr"))
-    d = d.select("page_id", "collected_on", "row", "header", _cells(F.col("tr"), "td").alias("cells"))
-    d = d.filter(F.size("cells") == F.size("header"))
-    d = d.select("page_id", "collected_on", "row", F.map_from_arrays("header", "cells").alias("m"))
-    symbol_label = next(k for k, v in columns.items() if v == SYMBOL_COLUMN)
-    d = d.withColumn(SYMBOL_COLUMN, strip_ws(F.col("m")[symbol_label]))
-    d = d.join(broadcast_if_small(symbols.select(SYMBOL_COLUMN).distinct()), SYMBOL_COLUMN, "left_semi")
-    typed = [parse_locale_number(F.col("m")[label]).alias(name)
-             for label, name in columns.items() if name != SYMBOL_COLUMN]
-    return d.select(SYMBOL_COLUMN, *typed, "collected_on")
+    labels = sorted(columns, key=lambda label: columns[label] != SYMBOL)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 16):
+                part = batch.slice(at, 16)
+                of, numbers, cells = [], [], []
+                for i, html in enumerate(part.column(2).to_pylist()):
+                    for n, row in enumerate(table_rows(html, labels) or [None]):
+                        of.append(i)
+                        numbers.append(n)
+                        cells.append(row)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(of, pa.int64())), part.column(1).take(pa.array(of, pa.int64())),
+                     pa.array(numbers, pa.int32()), pa.array(cells, pa.list_(pa.string()))],
+                    ["page_id", "fetched_at", "row", "cells"])
+
+    source = pages.select("page_id", "fetched_at", "html")
+    kind = source.schema["fetched_at"].dataType.simpleString()
+    found = source.mapInArrow(run, f"page_id long, fetched_at {kind}, row int, cells array<string>")
+    return found.select("page_id", "fetched_at", "row", F.col("cells").isNotNull().alias("has_table"),
+                        *[F.col("cells")[i].alias(columns[label]) for i, label in enumerate(labels)])
+
+
+def daily_ratios(read: DataFrame, symbols: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One typed row per symbol of ``symbols`` and day: that of the latest page, and of it the last row."""
+    listed = read.filter("has_table").join(broadcast_if_small(symbols.select(SYMBOL).distinct()), SYMBOL, "left_semi")
+    rows = listed.withColumn("collected_on", F.to_date("fetched_at"))
+    last = keep_one(rows, (SYMBOL, "collected_on"), [F.col(c).desc() for c in ("fetched_at", "page_id", "row")])
+    return last.select(SYMBOL, "collected_on", *[parse_locale_number(F.col(c)).alias(c) for c in columns.values() if c != SYMBOL])
+
+
+ship_by_value(__name__)

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pricewake.functions.text import company_slug
-from pricewake.sources.pages import collection_windows
+from pricewake.sources.pages import backfill_gaps, collection_windows
 from pricewake.sources.sinks import write_csv, write_table
 from pricewake.sources.tables import read_bronze_csv, read_first_existing
 
@@ -34,40 +34,58 @@ def test_first_existing_layer(spark):
     assert [tuple(r) for r in got.collect()] == [("a", 1)]
 
 
+PAGES = "page_id long, window_start date, window_end date, page_no int, body string"
+
+
 def test_collection_windows(spark):
-    got = [(r["year"], r["quarter"], r["month"], r["window_start"], r["window_end"])
-           for r in collection_windows(spark, "2024-02-10", "2024-04-01").orderBy("window_start").collect()]
-    assert got == [(2024, "Q1", 2, dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
-                   (2024, "Q1", 3, dt.date(2024, 3, 1), dt.date(2024, 3, 31)),
-                   (2024, "Q2", 4, dt.date(2024, 4, 1), dt.date(2024, 4, 30))]
+    pages = spark.createDataFrame([(1, dt.date(2023, 5, 1), dt.date(2023, 5, 31), 1, "{}"),
+                                   (2, dt.date(2024, 2, 1), dt.date(2024, 2, 29), 1, "{}")], PAGES)
+    got = [tuple(r) for r in collection_windows(pages).orderBy("first_day").collect()]
+    assert len(got) == 24 and got[0] == (2023, "Q1", 1, dt.date(2023, 1, 1), dt.date(2023, 1, 31))
+    assert got[13] == (2024, "Q1", 2, dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+    assert collection_windows(pages.limit(0)).count() == 0
+    assert collection_windows(pages.limit(0), 2020, 2021).count() == 24
+
+
+def test_gaps_close_once_their_pages_are_stored(spark):
+    total = '{"page": {"totalPages": %s}}'
+    may, june, july = ((dt.date(2024, m, 1), dt.date(2024, m, 31 if m != 6 else 30)) for m in (5, 6, 7))
+    rows = [(1, *may, 1, total % 3), (2, *may, 2, '{"page": '), (3, *may, 2, "no"), (4, *june, 1, "broken {"), (5, *june, 1, "{}"),
+            (6, *july, 4, total % '"many"'), (7, dt.date(2024, 5, 1), dt.date(2024, 5, 30), 9, "{}")]
+    pages = spark.createDataFrame(rows, PAGES)
+    windows = collection_windows(pages)
+    found = backfill_gaps(pages, windows)
+    got = {(r["first_day"].month, r["page_no"]): r["reason"] for r in found.collect()}
+    other = {(m, 1): "absent" for m in (1, 2, 3, 4, 8, 9, 10, 11, 12)}
+    assert got == other | {(5, 2): "damaged", (5, 3): "absent", (7, 1): "absent", (7, 2): "absent", (7, 3): "absent"}
+    stored = found.selectExpr("0L", "first_day", "last_day", "page_no", "'{}'")
+    assert backfill_gaps(pages.union(stored), windows).count() == 0
 
 
 def test_company_slug(spark):
-    names = ["Banco Quevrâno Múltiplo S.A.", "Vrezé Seguros Participações S/A", "ACME SA", "Foo - Bar / Baz Ltda.",
-             "  Água   Clara SA Holding  ", "X" * 60, "Long Names Are Cut Between Their Words SA", "SA", None]
-    df = spark.createDataFrame([(n,) for n in names], "n string")
-    got = [r[0] for r in df.select(company_slug(F.col("n"), ("sa", "ltda"), 30)).collect()]
-    assert got == ["BANCO_QUEVRANO_MULTIPLO", "VREZE_SEGUROS_PARTICIPACOES", "ACME", "FOO_BAR_BAZ",
-                   "AGUA_CLARA_SA_HOLDING", "X" * 30, "LONG_NAMES_ARE_CUT_BETWEEN", "SA", None]
-
-
-def test_ratio_rows_from_html(spark):
-    from pricewake.sources.html_ratios import ratio_rows
-    # A made-up results page in the layout of a ratio screener.
-    html = """<html><body><table class="r"><thead><tr><th>Papel</th><th>Cotação</th><th>P/L</th><th>ROE</th>
-    <th>Mrg. Líq.</th><th>Div.Yield</th></tr></thead><tbody>
-    <tr><td><a href="x">ZBNK4</a></td><td>1.234,56</td><td>-3,20</td><td>15,2%</td><td>1.001,5%</td><td>-</td></tr>
-    <tr><td>OTHR3</td><td>10,00</td><td>5,00</td><td>1,0%</td><td>2,0%</td><td>3,0%</td></tr>
-    <tr><td>AAAB4</td><td>7,5</td><td>n/a</td><td>0,0%</td><td>12%</td><td>4,1%</td></tr>
-    </tbody></table><table><tr><th>Other</th></tr></table></body></html>"""
-    pages = spark.createDataFrame([(1, html, dt.date(2026, 3, 31))], "page_id long, html string, collected_on date")
-    symbols = spark.createDataFrame([("ZBNK4",), ("AAAB4",)], "symbol string")
-    got = {r["symbol"]: r for r in ratio_rows(pages, symbols).collect()}
-    assert set(got) == {"ZBNK4", "AAAB4"}
-    z = got["ZBNK4"]
-    assert (z["price"], z["pe"], z["roe"], z["net_margin"], z["dividend_yield"]) == (1234.56, -3.2, 15.2, 1001.5, None)
-    assert z["pb"] is None and z["collected_on"] == dt.date(2026, 3, 31)
-    assert (got["AAAB4"]["pe"], got["AAAB4"]["net_margin"]) == (None, 12.0)
+    # Invented names.
+    names = {"Água Azul S.A.": "AGUA_AZUL", "Água Azul SA": "AGUA_AZUL_SA", " água  SA azul LTDA. ": "AGUA_AZUL", "A\u0301gua S/A": "AGUA",
+             "Norte S.A. - Em Recuperação": "NORTE", "S.A.": "", "Foo-Bar & Cia. Ltda": "FOOBAR_CIA", "Ofi\ufb01cina\xa0Sul": "OFIFICINA_SUL",
+             "X" * 60: "X" * 40, "SA.LTDA": "SALTDA"}
+    df = spark.createDataFrame([(n,) for n in [*names, None]], "n string")
+    assert [r[0] for r in df.select(company_slug(F.col("n"))).collect()] == [*names.values(), ""]
+
+
+def test_ratio_pages_give_one_row_per_company_and_day(spark):
+    from pricewake.sources.html_ratios import daily_ratios, read_ratio_pages
+    columns = {"Price": "price", "Symbol": "symbol", "P/E": "pe", "ROE": "roe"}
+    # Made-up pages in the layout of a ratio screen.
+    head = "<table><tr><th>P/E</th><th><a href='x'>Symbol</a></th><th>Price</th></tr>"
+    one = head + "<tr><td>-3,20<td>AAA&#51;<td>1.234,5&nbsp;</tr><tr><td>1</td><td>OTHER3</td><td>1</td></tr></table><table><tr><td>AAA3</td></table>"
+    two = head + "<tr><td>-</td><td>BBB4</td><td><table><tr><td>7</td></tr></table></td></tr><tr><td>9</td><td>BBB4</td></tr></table>"
+    day = dt.datetime(2026, 3, 31, 10)
+    rows = [(1, day, one), (2, day.replace(hour=18), two), (3, day, "<p>closed</p>"), (4, day, None), (5, day, "<table><tr><td>x</table>")]
+    pages = spark.createDataFrame(rows, "page_id long, fetched_at timestamp_ntz, html string")
+    read = read_ratio_pages(pages, columns)
+    got = {r["symbol"]: r for r in daily_ratios(read, spark.createDataFrame([("AAA3",), ("BBB4",)], "symbol string"), columns).collect()}
+    assert {k: (r["price"], r["pe"], r["roe"]) for k, r in got.items()} == {"AAA3": (1234.5, -3.2, None), "BBB4": (None, 9.0, None)}
+    assert got["AAA3"]["collected_on"] == dt.date(2026, 3, 31)
+    assert sorted(r["page_id"] for r in read.filter("not has_table").collect()) == [3, 4, 5]
 
 
 def test_a_partition_gets_one_file_however_many_tasks_hold_its_rows(spark):
