@@ -24,6 +24,8 @@ are long enough to match; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,9 @@ from pricewake.llm.tables import broadcast_within, columns_of, text_key, written
 MATCH, GRAM = 200, 32
 GRAMS = MATCH - GRAM + 1  # grams in a string of MATCH bytes
 MOST_STARTS = 512
-INDEX_BYTES = 3 << 20
+INDEX_BYTES = 3 << 20  # most text under a gram that is indexed
+TOGETHER_BYTES = 1 << 19  # grams with less text share an index up to this size
+BLOCK = 1 << 16  # matches worked out at a time
 SYMBOLS = 7  # nine-bit symbols in a sort key
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -104,9 +108,9 @@ class RunIndex:
         lengths = np.array([len(t) for t in texts])
         self.starts = np.concatenate([[0], np.cumsum(lengths + 1)])
         self.size = int(self.starts[-1])
-        self.ends = np.repeat(self.starts[1:] - 1, lengths + 1)  # where the text of each position ends
-        self.symbols = np.zeros(self.size + SYMBOLS, np.int64)
-        self.symbols[:self.size] = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
+        self.ends = np.repeat((self.starts[1:] - 1).astype(np.int32), lengths + 1)  # where the text of each position ends
+        self.symbols = np.zeros(self.size + SYMBOLS, np.int16)
+        self.symbols[:self.size] = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + 1
         self.symbols[self.ends] = 0
         self._sort(int(lengths.max()))
 
@@ -117,13 +121,13 @@ class RunIndex:
             symbol = self.symbols[i:self.size + i]
             ended |= symbol == 0
             key = key * 512 + np.where(ended, 0, symbol)
-        self.order = np.argsort(key, kind="stable")
+        self.order = np.argsort(key, kind="stable").astype(np.int32)
         key = key[self.order]
         new = np.concatenate([[True], key[1:] != key[:-1]])
         width, self.levels = SYMBOLS, []
         while True:
             ranks = np.empty(self.size, np.int32)
-            ranks[self.order] = np.maximum.accumulate(np.where(new, np.arange(self.size), 0))
+            ranks[self.order] = np.maximum.accumulate(np.where(new, np.arange(self.size, dtype=np.int32), np.int32(0)))
             self.levels.append((width, ranks))
             tied = np.flatnonzero(~new | np.concatenate([~new[1:], [False]]))
             if width >= longest or not len(tied):
@@ -134,8 +138,8 @@ class RunIndex:
             self.order[tied], key = some[by_key], key[by_key]
             new[tied] = np.concatenate([[True], key[1:] != key[:-1]])
             width *= 2
-        self.place = np.empty(self.size, np.int64)
-        self.place[self.order] = np.arange(self.size)
+        self.place = np.empty(self.size, np.int32)
+        self.place[self.order] = np.arange(self.size, dtype=np.int32)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Bytes that the texts from positions a and b have in common."""
@@ -152,20 +156,23 @@ class RunIndex:
         Matches are worked out where a run of the transform begins (or ends, for
         1); elsewhere the match is that of the next position and one byte more.
         """
-        before = np.where(self.order > 0, self.symbols[self.order - 1], 0)
+        before = np.where(self.order > 0, self.symbols[self.order - 1], 0).astype(np.int32)
         before[before == 0] = -1 - self.order[before == 0]  # a text's first byte follows nothing
         border = np.concatenate([[True], before[1:] != before[:-1]])
         if step == 1:
             border = np.concatenate([border[1:], [True]])
         sampled = np.zeros(self.size, bool)
         sampled[self.order[border] - 1] = True  # for the first position this is the last one
-        at = np.flatnonzero(sampled)
-        there = self.place[at] + step
-        inside = (there >= 0) & (there < self.size)
-        lengths = np.zeros(len(at), np.int64)
-        lengths[inside] = self.common(at[inside], self.order[there[inside]])
-        following = np.cumsum(sampled) - sampled
-        return lengths[following] + at[following] - np.arange(self.size)
+        at = np.flatnonzero(sampled).astype(np.int32)
+        ends = at.copy()  # where the match of each sampled position ends
+        for start in range(0, len(at), BLOCK):
+            some = at[start:start + BLOCK]
+            there = self.place[some] + step
+            inside = (there >= 0) & (there < self.size)
+            ends[start:start + BLOCK][inside] += self.common(some[inside], self.order[there[inside]]).astype(np.int32)
+        following = np.cumsum(sampled, dtype=np.int32)
+        following -= sampled
+        return ends[following] - np.arange(self.size, dtype=np.int32)
 
     def repeated(self) -> np.ndarray:
         """Positions from which at least MATCH bytes also start elsewhere."""
@@ -212,10 +219,8 @@ def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def search_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index the rows of whole grams, some megabytes at a time, and mark repeated starts."""
-    waiting, size, last = [], 0, None
-
-    def search() -> pa.RecordBatch:
+    """Index the rows of whole grams, small ones together, and mark repeated starts."""
+    def search(waiting: list[tuple[int, int, bool, bytes]]) -> pa.RecordBatch:
         index = RunIndex([w[3] for w in waiting])
         found = index.repeated()
         of = np.searchsorted(index.starts, found, side="right") - 1
@@ -228,15 +233,23 @@ def search_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return batch({"key": (np.array([w[0] for w in waiting])[of], pa.int64()), "start": (first + base, pa.int64()),
                       "stop": (final + base + MATCH, pa.int64())})
 
-    for rows in batches:
-        for gram, key, start, alone, body in zip(*(c.to_pylist() for c in rows.columns)):
-            if gram != last and size >= INDEX_BYTES:
-                yield search()
-                waiting, size = [], 0
-            waiting.append((key, start, alone, body))
-            size, last = size + len(body), gram
+    waiting, size = [], 0
+    for _, rows in groupby(gram_rows(batches), key=itemgetter(0)):
+        texts = [row[1:] for row in rows]
+        more = sum(len(text[3]) for text in texts)
+        if waiting and size + more > TOGETHER_BYTES:
+            yield search(waiting)
+            waiting, size = [], 0
+        waiting, size = waiting + texts, size + more
     if waiting:
-        yield search()
+        yield search(waiting)
+
+
+def gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bool, bytes]]:
+    """(gram, key, start, alone, body) of every row, read some rows at a time."""
+    for batch_ in batches:
+        for at in range(0, batch_.num_rows, 512):
+            yield from zip(*(c.to_pylist() for c in batch_.slice(at, 512).columns))
 
 
 def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
