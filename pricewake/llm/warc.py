@@ -6,9 +6,10 @@ continuations with the first one's id and their own number. No task builds or
 parses more than one chunk of a record, and a digest over all chunks is carried
 along while they stream past in order.
 
-Archives are text files in which each record starts with ``WARC/1.0``. The
-reader cuts files at that line, so the writer also ends a chunk inside any such
-line of a payload; reading is then exact and large files can be split.
+Archives are gzipped text files in which each record starts with ``WARC/1.0``
+and a line end. The reader cuts files there, so the writer keeps that text out of
+everything else: a payload that holds it is cut into chunks inside it, and in
+addresses its point is escaped.
 
 Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one with
 the smallest page_id is stored; the others are revisits that refer to it.
@@ -30,7 +31,7 @@ from pricewake.functions.shipping import ship_by_value
 from pricewake.llm.tables import fresh_path
 
 START = "WARC/1.0\r\n"
-INSIDE_START = r"(?<=WARC/1\.)(?=0\r\n)"
+INSIDE_START = r"(?<=WARC/1\.)(?=0)"
 CHUNK_CHARS = 32_768
 
 
@@ -72,7 +73,7 @@ def write_archives(pages: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS,
         field("WARC-Record-ID", F.when(first, F.col("id")).otherwise(
             record_id(F.concat_ws("/", F.col("id"), text("at")), F.col("digest"))), F.lit(True)),
         field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(True)),
-        field("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", ""), first),
+        field("WARC-Target-URI", F.regexp_replace(F.regexp_replace("url", r"[\x00-\x20]", ""), r"WARC/1\.0", "WARC/1%2E0"), first),
         field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest")), first),
         field("WARC-Refers-To", record_id(F.col("first_id"), F.col("digest")), first & F.col("first_id").isNotNull()),
         field("WARC-Segment-Number", (F.col("at") + 1).cast("string"), several),

@@ -138,6 +138,15 @@ def test_archives_round_trip_in_chunks(spark, tmp_path):
         assert (r["record_type"], r["refers_to"]) == (("revisit", 1) if r["page_id"] == 2 else ("response", None))
 
 
+def test_pages_that_hold_the_record_mark_come_back_whole(spark, tmp_path):
+    mark = "WARC/1.0"
+    rows = [(1, f"http://a/{mark}", "x"), (2, "http://b/", f"see {mark}"), (3, "http://c/", "y" * 24 + mark + "z" * 90), (4, mark, mark * 20)]
+    path = os.path.join(tmp_path, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, chunk_chars=32)
+    got = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in warc.read_archives(spark, path).collect()}
+    assert got == {i: (len(h), hashlib.sha256(h.encode()).hexdigest()) for i, _, h in rows}
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL_ROWS", 40)
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 32)
