@@ -33,7 +33,7 @@ LONGEST = 128
 CELLS = 1 << 21  # most cells of a matrix
 PIECES = 1 << 20  # most pieces of a text at a time
 BATCH_BYTES = 8 << 20
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 NONE = np.int64(1 << 40)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 

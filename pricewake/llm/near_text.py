@@ -51,7 +51,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered for the words of a task."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

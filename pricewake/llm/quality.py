@@ -44,7 +44,7 @@ class TokenHashes(dict):
     """(hash of the bare word, hash of the token's shape) of tokens, remembered for a task."""
 
     def __missing__(self, token: bytes) -> tuple[int, int]:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         shape = token
         for pattern, by in RUNS:
