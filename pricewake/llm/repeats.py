@@ -15,8 +15,8 @@ else, in the same text or another. Matches are judged on the input.
 3. A gram with more text than an index may hold is settled by hashing each of
    its strings instead, so no group is too large for a task.
 
-Texts are only read by tasks that look for stretches, cut some of them out, or
-remove bytes; they are never grouped. Defined cases: a null text is empty; texts
+Texts are read by tasks that look for stretches, cut some of them out, or remove
+bytes. They meet their spans by a shuffle on their own key, at any size of corpus; they are never grouped. Defined cases: a null text is empty; texts
 of under ``MATCH`` bytes are kept whole; of repeated rows nothing is kept if they
 are long enough to match; an empty table gives an empty result.
 """
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewake.functions.shipping import ship_by_value
-from pricewake.llm.tables import broadcast_within, columns_of, text_key, written
+from pricewake.llm.tables import columns_of, text_key, written
 
 MATCH, GRAM = 200, 32
 GRAMS = MATCH - GRAM + 1  # grams in a string of MATCH bytes
@@ -280,7 +280,7 @@ def repeated_bytes(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame
         .groupBy("_key").agg(F.collect_list("part").alias("wanted")))
     wanted = written(wanted, "wanted")
     texts = written(
-        docs.join(broadcast_within(wanted, F.size("wanted") * 32 + 32), F.col("key") == F.col("_key"))
+        docs.join(wanted.hint("shuffle_hash"), F.col("key") == F.col("_key"))
         .select("key", "text", "wanted")
         .mapInArrow(cut_stretches, "gram long, key long, start long, alone boolean, large boolean, body binary"), "texts")
     indexed = (texts.filter("not large").select("gram", "key", "start", "alone", "body")
@@ -318,7 +318,7 @@ def without_repeats(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFram
     key = F.xxhash64("doc_id", text_key())
     removed = repeated_bytes(docs.select(key.alias("key"), "text"), index_bytes).withColumnRenamed("key", "_key")
     others = [c for c in docs.columns if c != "text"]
-    rows = docs.join(broadcast_within(removed, F.size("spans") * 24 + 32), key == F.col("_key"), "left").select(
+    rows = docs.join(removed.hint("shuffle_hash"), key == F.col("_key"), "left").select(
         *others, "text", "spans")
     return rows.mapInArrow(remover(len(others)), columns_of(docs.select(*others, "text"), "kept binary", "n_spans long"))
 
