@@ -13,6 +13,8 @@ RAW_TABLES = (
     "filing_files",
     "source_pages",
     "keyword_terms",
+    "ratio_pages",
+    "web_documents",
 )
 
 
