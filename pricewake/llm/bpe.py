@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewake.functions.shipping import ship_by_value
-from pricewake.llm.tables import columns_of
+from pricewake.llm.tables import beside, columns_of
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST = 128
@@ -213,20 +213,22 @@ def converted(batches: Iterator[pa.RecordBatch], convert: Callable[[pa.Array], l
             at += rows
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, the packed token ids of the text."""
+@beside("text")
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with ``ids``, the packed token ids of the text; a column of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         return converted(batches, lambda column: encoder.encode(column.to_pylist()))
 
-    ordered = docs.select(*[c for c in docs.columns if c != text], text)
-    return ordered.mapInArrow(run, columns_of(ordered, "ids binary")).select(*docs.columns, "ids")
+    ordered = docs.select(*[c for c in docs.columns if c != "text"], "text")
+    return ordered.mapInArrow(run, columns_of(ordered, "ids binary"))
 
 
-def decode(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
-    """``tokens`` with ``decoded``, the bytes that the ids stand for."""
+@beside("ids")
+def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``tokens`` with ``decoded``, the bytes that the ids stand for; a column of that name is replaced."""
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +241,8 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataF
 
         return converted(batches, lambda column: [text(x) for x in column])
 
-    ordered = tokens.select(*[c for c in tokens.columns if c != ids], ids)
-    return ordered.mapInArrow(run, columns_of(ordered, "decoded binary")).select(*tokens.columns, "decoded")
+    ordered = tokens.select(*[c for c in tokens.columns if c != "ids"], "ids")
+    return ordered.mapInArrow(run, columns_of(ordered, "decoded binary"))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

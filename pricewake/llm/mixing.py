@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewake.llm.tables import text_key, written
+from pricewake.llm.tables import beside, text_key, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Slices of the hash order: only the slice in which a source's target ends is sorted.
@@ -114,6 +114,7 @@ def mix_sizes(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
+@beside("doc_id", "source", "text")
 def mixed(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it is taken."""
     sizes = written(measured(docs, seed), "sizes")

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from pricewake.functions.shipping import ship_by_value
 from pricewake.llm.components import connected
-from pricewake.llm.tables import broadcast_within, written
+from pricewake.llm.tables import beside, broadcast_within, written
 
 CHUNKS, CHUNK = 8, 5
 POSITIONS = CHUNKS * CHUNK
@@ -231,6 +231,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+@beside("doc_id", "text")
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group: of the document with the smallest id, and once if its id repeats."""
     judged = written(near_duplicates(docs, words, percent).select("doc_id", "kept"), "judged")

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewake.functions.shipping import ship_by_value
-from pricewake.llm.tables import broadcast_within, columns_of, text_key, written
+from pricewake.llm.tables import beside, broadcast_within, columns_of, text_key, written
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "secret"
@@ -279,6 +279,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
         listed(F.concat("own", more)).alias("spans"), F.size(more).cast("long").alias("n_secret"))
 
 
+@beside("doc_id", "text")
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each span replaced by its kind in angle brackets, as in <EMAIL>."""
     learned = all_spans(docs)[1].withColumnRenamed("key", "_key")

@@ -12,8 +12,8 @@ left out, so that the weights do not learn single texts by heart.
 Hashes have 64 bits, so features do not share weights by chance.
 
 Defined cases: a null or empty text has no words and scores 0 plus its shares;
-ratings that are null or whose text is missing are not used; with no ratings at
-all every text gets the middle of the scale; an empty table gives an empty result.
+ratings that are null or whose text is missing are not used; with no ratings, or
+none that a feature goes with, every text gets the middle of the scale and is kept; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewake.functions.shipping import ship_by_value
-from pricewake.llm.tables import columns_of
+from pricewake.llm.tables import beside, columns_of
 
 SAMPLE_ROWS = 20_000
 RUNS = [(re.compile(p), r) for p, r in
@@ -83,7 +83,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def telling(grades: np.ndarray, rows: np.ndarray, flat: np.ndarray, least_texts: int, least_chi2: float) -> np.ndarray:
-    """Features whose texts' grades are spread unlike those of all texts (a chi-square test)."""
+    """Features whose texts' grades are spread unlike those of all texts (a chi-square test).
+
+    A feature's chi-square cannot exceed a multiple of its texts, so small samples are asked for less.
+    """
+    least_chi2 = min(least_chi2, len(grades) / 6)
     names, of, counts = np.unique(flat, return_inverse=True, return_counts=True)
     shares = np.bincount(grades) / len(grades)
     chi2 = -counts.astype(float)
@@ -132,22 +136,25 @@ def fit_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found.extend(np.frombuffer(f, np.uint64) for f in batch["features"])
     if grades and max(grades) > 0:
         names, weights, limits = fit(np.array(grades, np.int64), found)
+        if not len(names):
+            return
         yield pd.DataFrame({"names": [names.tobytes()], "weights": [weights.tobytes()], "limits": [limits.tobytes()]})
 
 
 def train(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, ...] | None:
-    """Fit on at most ``sample_rows`` of ``ratings`` (doc_id, grade); None if there are none."""
+    """Fit on at most ``sample_rows`` of ``ratings`` (doc_id, grade); None if they teach nothing."""
     sample = (ratings.filter("doc_id is not null and grade is not null").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
               .select(F.col("doc_id").alias("_rated"), F.col("grade").cast("long").alias("grade")))
     # The sample is bounded by sample_rows: two longs a row.
-    rated = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_rated")).select("grade", "text")
+    rated = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_rated")).select("grade", "text")
     found = rated.mapInArrow(read_features, "grade long, features binary")
     row = found.repartition(1).mapInPandas(fit_task, "names binary, weights binary, limits binary").first()
     return row and tuple(np.frombuffer(row[c], t) for c, t in
                          (("names", np.uint64), ("weights", np.float64), ("limits", np.float64)))
 
 
+@beside("text")
 def scores(docs: DataFrame, model: tuple[np.ndarray, ...] | None) -> DataFrame:
     """``docs`` with expected_grade and p_best, the probability of the highest grade."""
     model = model or (np.empty(0, np.uint64), np.empty(0), np.zeros(1))
@@ -172,9 +179,16 @@ def scores(docs: DataFrame, model: tuple[np.ndarray, ...] | None) -> DataFrame:
     return docs.mapInArrow(run, columns_of(docs, "expected_grade double", "p_best double"))
 
 
+@beside("doc_id", "text")
 def select_good(docs: DataFrame, ratings: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` with their grades and ``kept``: the highest grade is at least this likely."""
     return scores(docs, train(docs, ratings)).withColumn("kept", F.col("p_best") >= least)
 
 
+@beside("doc_id", "text")
+def only_good(docs: DataFrame, ratings: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that :func:`select_good` keeps, with their own columns only."""
+    return select_good(docs, ratings, least).filter("kept").select(*docs.columns)
+
+
 ship_by_value(__name__)

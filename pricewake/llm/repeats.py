@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewake.functions.shipping import ship_by_value
-from pricewake.llm.tables import columns_of, text_key, written
+from pricewake.llm.tables import beside, columns_of, text_key, written
 
 MATCH, GRAM = 200, 32
 GRAMS = MATCH - GRAM + 1  # grams in a string of MATCH bytes
@@ -313,6 +313,7 @@ def remover(at: int):
     return remove
 
 
+@beside("doc_id", "text")
 def without_repeats(docs: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``docs`` with ``kept``, the bytes that stay of each text, and the number of spans removed."""
     key = F.xxhash64("doc_id", text_key())

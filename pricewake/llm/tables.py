@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +59,25 @@ def columns_of(df: DataFrame, *more: str) -> str:
     return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema), *more])
 
 
+def beside(*used: str) -> Callable:
+    """Decorate a function that takes rows and returns them, perhaps fewer or with more columns.
+
+    It sees the columns other than ``used`` under neutral names, so that no name of the
+    caller's clashes with one of its own. A column that it adds replaces one of that name.
+    """
+    def decorate(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(work)
+        def run(rows: DataFrame, *args, **options) -> DataFrame:
+            names = [c if c in used else f"_beside_{i}" for i, c in enumerate(rows.columns)]
+            done = work(rows.toDF(*names), *args, **options)
+            added = [c for c in done.columns if c not in names]
+            return done.select(*[F.col(n).alias(c) for n, c in zip(names, rows.columns) if c not in added], *added)
+
+        return run
+
+    return decorate
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 512, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Batches cut into slices of at most ``rows`` rows, fewer where these are large."""
     for batch in batches:
