@@ -16,7 +16,7 @@ from pricewake.llm.tables import written
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not reject."""
-    return quality.select_good(docs, queries.ratings(spark, sf_dir)).filter("kept").select(*docs.columns)
+    return quality.only_good(docs, queries.ratings(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their personal data replaced by its kind."""
-    return personal.redact(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return personal.redact(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
