@@ -10,7 +10,8 @@ from pricewake.operators import archive
 from pricewake.operators import documents as docs
 from pricewake.operators import external
 from pricewake.operators import labels as lb
-from pricewake.operators import relabel
+from pricewake.operators import outcomes, relabel, versions, words
+from pricewake.operators.refine import FILING_KEY
 from pricewake.plans import layers
 from pricewake.plans.run import Run
 from pricewake.sources import pages as pg
@@ -139,13 +140,18 @@ def unlabelled_events(run: Run, cache: DataFrame) -> DataFrame:
     """Events without a successful label in ``cache``, with the text of their document."""
     pending = layers.keyword_events(run).join(cache.filter("ok").select("event_id"), "event_id", "left_anti").select(
         "event_id", "subject", "category", "download_url").checkpoint()
+    return with_document_texts(run, pending).checkpoint()
+
+
+def with_document_texts(run: Run, pending: DataFrame) -> DataFrame:
+    """``pending`` events (event_id, download_url, ...) with the text of their document and where it came from."""
     web = run.raw("web_documents").filter("status = 200").join(
         pending.select(F.col("download_url").alias("url")).distinct(), "url", "left_semi").select("url", "content")
     matches = match_documents(run.spark, run.data_dir).join(pending.select("event_id"), "event_id", "left_semi").select(
         "event_id", "path")
     files = archive.with_text(run.raw("filing_files").join(matches.select("path").distinct(), "path", "left_semi"))
     matched = matches.join(files, "path").select("event_id", F.col("text").alias("match_text"))
-    return relabel.event_texts(pending, archive.with_text(web), matched).checkpoint()
+    return relabel.event_texts(pending, archive.with_text(web), matched)
 
 
 def keyword_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +186,38 @@ def backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folder and file-name key of every filing's document, from the company's legal name."""
     return Run.of(spark, data_dir).raw("filing_records").select("ingest_seq", company_slug(F.col("company_original")).alias("slug"))
+
+
+def filing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of every filing, with the arrivals between which it was current.
+
+    The run's ``filing_history`` table holds the versions with all columns of their records.
+    """
+    run = Run.of(spark, data_dir)
+    history = run.table("filing_history", lambda: versions.filing_versions(run.raw("filing_records")))
+    return history.select("from_seq", "to_seq", *FILING_KEY, "version_no", "copies", "subject", "status", "changed")
+
+
+def filing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each collected record did, or did not, become a labelled event; counts go to the run's ``outcome_counts``."""
+    run = Run.of(spark, data_dir)
+    found = run.table("filing_outcomes", lambda: outcomes.filing_outcomes(
+        run.raw("filing_records"), layers.silver_filings(run), run.raw("companies"), layers.events(run),
+        layers.study_symbols(run), layers.abnormal_returns(run), layers.thresholds(run)))
+    run.table("outcome_counts", lambda: found.groupBy("outcome").agg(F.count("*").alias("records")))
+    return found
+
+
+def word_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of filings and their documents by how often prices moved after them."""
+    run = Run.of(spark, data_dir)
+
+    def build() -> DataFrame:
+        moves = layers.targets(run).filter("target is not null").select("event_id", "target", "car_6")
+        events = layers.keyword_events(run).join(moves, "event_id").select(
+            "event_id", "subject", "download_url", "target", "car_6").checkpoint()
+        said = F.concat(F.coalesce("subject", F.lit("")), F.lit(" "), "text")
+        texts = with_document_texts(run, events).select(said.alias("text"), "target", "car_6").checkpoint()
+        return words.word_reactions(texts, run.raw("keyword_terms"))
+
+    return run.table("word_reactions", build)

@@ -637,3 +637,35 @@ accepted AS (
   WHERE c.stored OR CAST(c.ts AS DATE) >= coalesce(hw.hw_day, DATE '2025-01-01'))
 SELECT symbol, ts, close, volume, ingest_seq FROM accepted
 QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY (NOT stored) DESC, ingest_seq DESC) = 1"""
+
+_COMPARED = ("category", "company_original", "download_url", "issuer_code", "kind", "quarter", "reference_date",
+             "status", "subject", "trading_name", "type", "version", "year")
+FILING_VERSIONS = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY document_url, filed_at, company ORDER BY ingest_seq) AS n,
+         count(*) OVER (PARTITION BY document_url, filed_at, company) AS total
+  FROM filing_records),
+steps AS (
+  SELECT a.*, b.n IS NULL AS is_first,
+         list_filter([{", ".join(f"CASE WHEN b.n IS NOT NULL AND a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)}],
+                     lambda x: x IS NOT NULL) AS changed
+  FROM numbered a LEFT JOIN numbered b
+    ON a.document_url IS NOT DISTINCT FROM b.document_url AND a.filed_at IS NOT DISTINCT FROM b.filed_at
+       AND a.company IS NOT DISTINCT FROM b.company AND b.n = a.n - 1)
+SELECT ingest_seq AS from_seq, lead(ingest_seq) OVER w AS to_seq, document_url, filed_at, company,
+       row_number() OVER w AS version_no, coalesce(lead(n) OVER w, total + 1) - n AS copies, subject, status, changed
+FROM steps WHERE is_first OR len(changed) > 0
+WINDOW w AS (PARTITION BY document_url, filed_at, company ORDER BY ingest_seq)"""
+FILING_OUTCOMES = STUDY + """,
+stages AS (
+  SELECT e.ingest_seq, max(CASE
+    WHEN e.symbol = '^MKTX' OR e.symbol NOT IN (SELECT symbol FROM bar_series) THEN 4
+    WHEN m.alpha IS NULL THEN 5 WHEN c.car_6 IS NULL THEN 6 WHEN t.threshold IS NULL THEN 7 ELSE 8 END) AS stage
+  FROM events e LEFT JOIN model_ab m USING (event_id) LEFT JOIN cars c USING (event_id) LEFT JOIN thresholds t USING (event_id)
+  GROUP BY e.ingest_seq)
+SELECT r.ingest_seq, CASE
+    WHEN f.ingest_seq IS NULL THEN 'superseded' WHEN f.filed_ts IS NULL THEN 'undated'
+    WHEN NOT EXISTS (SELECT 1 FROM comp WHERE comp.code = f.issuer_code) THEN 'unknown_issuer'
+    WHEN s.stage IS NULL THEN 'repeated_event'
+    ELSE ['no_bars', 'no_model', 'no_return', 'no_threshold', 'labelled'][s.stage - 3] END AS outcome
+FROM filing_records r LEFT JOIN silver_filings f USING (ingest_seq) LEFT JOIN stages s USING (ingest_seq)"""

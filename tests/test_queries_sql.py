@@ -64,6 +64,8 @@ CASES = {
     "match_documents": (documents.match_documents, sql.MATCH_DOCUMENTS),
     "missing_documents": (documents.missing_documents, sql.MISSING_DOCUMENTS),
     "labelling_summary": (documents.labelling_summary, sql.LABELLING_SUMMARY),
+    "filing_versions": (documents.filing_versions, sql.FILING_VERSIONS),
+    "filing_outcomes": (documents.filing_outcomes, sql.FILING_OUTCOMES),
     "event_study_curve": (study.event_study_curve, sql.EVENT_STUDY_CURVE),
 }
 
