@@ -9,12 +9,14 @@ linked when their sets' Jaccard similarity is at least ``percent`` %.
    differ in at most 15 positions have a chunk with at most one difference
    (pigeonhole), so classes are looked up by each chunk with each position left
    out in turn. (At a similarity of 0.8 a pair misses all chunks once in 40,000.)
-3. Within a bucket all classes are first compared with one hub, the member that
-   shares most buckets with others, on their full shingle sets. What the hub
-   links needs no further pairs; the members it leaves out are compared with all
-   others by how their sets differ from the hub's. So a large group of near
-   copies costs a row per member, and no link between different components is lost.
-4. Links are joined into connected components.
+3. Within a bucket all classes are compared with one hub, the member that
+   shares most buckets with others, on their full shingle sets. Jaccard distance
+   is a metric, so a member unlike the hub has no link with members close to it:
+   these leave the bucket, and the rest choose a hub again. So a large group of
+   near copies costs a row per member, though strangers share its buckets.
+4. Links are joined into connected components. Members that a hub leaves in
+   another component are compared with its other members by how their sets
+   differ from the hub's, so no link between different components is lost.
 
 Defined cases: a null text, or one without words, is linked with nothing; a
 text with fewer words than a shingle is one shingle; rows that repeat a doc_id
@@ -39,6 +41,7 @@ from pricewake.llm.tables import beside, broadcast_within, written
 CHUNKS, CHUNK = 8, 5
 POSITIONS = CHUNKS * CHUNK
 FARTHEST = 20
+HUB_ROUNDS = 5  # what is left of a bucket after them is compared in pairs
 LANES, LANE_BITS = 7, 8  # eight-bit symbols packed into longs, seven to a long
 PACKED = -(-POSITIONS // LANES)
 _rng = np.random.Generator(np.random.PCG64(20))
@@ -180,7 +183,7 @@ def set_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def confirm(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b), whether they are linked, and how their sets differ."""
+    """Pairs (a, b), whether they are linked, whether a may have links that are unlike b, and how their sets differ."""
     pairs = written(pairs, "pairs")
     used = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                    .join(classes.select("node", "digest"), "node"), "nodes")
@@ -192,20 +195,39 @@ def confirm(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, p
     both = pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "of_a", "of_b")
     counted = both.mapInArrow(
         set_differences, "a long, b long, common long, sizes long, missing array<long>, extra array<long>")
-    linked = F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent
-    return written(counted.select("a", "b", linked.alias("linked"), "missing", "extra"), "confirmed")
+    least = lambda share: F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * share
+    # What is linked with a is at most 100 - percent farther from b than a is; sets under 50 % alike are unlike.
+    return written(counted.select("a", "b", least(percent).alias("linked"), (~least(150 - percent)).alias("far"),
+                                  "missing", "extra"), "confirmed")
 
 
-def candidate_buckets(classes: DataFrame) -> DataFrame:
-    """(key, node, hub): the classes under each lookup key that several share."""
-    entries = classes.select("node", F.explode("keys").alias("key"))
+def shared_keys(entries: DataFrame) -> DataFrame:
+    """``entries`` (key, node, ...) of the lookup keys that several classes share, with their number n."""
     counts = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = written(entries.join(counts, "key"), "shared")
+    return written(entries.join(counts, "key"), "shared")
+
+
+def with_hubs(shared: DataFrame) -> DataFrame:
+    """(key, node, known, hub): the hub of a key is the class that shares most keys with others."""
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))
     hubs = (shared.select("key", "node").join(company, "node").groupBy("key")
             .agg(F.max(F.struct("company", (-F.col("node")).alias("minus"))).alias("most")))
-    return written(shared.select("key", "node").join(
-        hubs.select("key", (-F.col("most.minus")).alias("hub")), "key"), "buckets")
+    return written(shared.select("key", "node", "known").join(
+        hubs.select("key", (-F.col("most.minus")).alias("hub")), "key").filter("node <> hub"), "buckets")
+
+
+def unsettled(buckets: DataFrame, checked: DataFrame, at: int) -> DataFrame:
+    """(key, node, known) of members that may have links which comparing with the hubs does not show.
+
+    Members close to their hub go. Two members that are both at least half like a hub are compared
+    by their differences from it; ``known`` has the bit ``at`` for that, and a key with only such members goes.
+    """
+    seen = checked.select(F.col("a").alias("node"), F.col("b").alias("hub"), "far", F.col("missing").isNotNull().alias("like"))
+    members = buckets.join(seen, ["node", "hub"], "left").filter(F.coalesce("far", F.lit(True))).withColumn(
+        "like", F.coalesce("like", F.lit(False)))
+    strange = members.filter("not like").select("key").distinct()
+    bit = F.when(F.col("like"), 1 << at).otherwise(0)
+    return members.join(strange, "key").select("key", "node", F.col("known").bitwiseOR(bit).alias("known"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,15 +236,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         sketcher(words), "doc_id long, n_shingles long, digest binary, signature array<long>, keys array<long>"), "sketches")
     classes = written(sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "keys")]), "classes")
-    buckets = candidate_buckets(classes)
     marks = classes.select("node", "n_shingles", "signature").dropDuplicates(["node"])
-    of = lambda name: marks.select(F.col("node").alias(name), F.col("signature").alias(f"sig_{name}"))
-    with_hub = (buckets.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-                .join(of("a"), "a").join(of("b"), "b").filter(distance("sig_a", "sig_b") <= FARTHEST).select("a", "b"))
-    first = confirm(docs, classes, with_hub, words, percent)
-    others = written(across(buckets, marks, first, percent), "others")
-    second = confirm(docs, classes, others.filter("not linked").select("a", "b"), words, percent)
-    links = reduce(DataFrame.union, (t.filter("linked").select("a", "b") for t in (first, others, second)))
+    shared = shared_keys(classes.select("node", F.explode("keys").alias("key"), F.lit(0).alias("known")))
+    checked = []
+    for at in range(HUB_ROUNDS):
+        buckets = with_hubs(shared)
+        checked.append(confirm(docs, classes, buckets.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(),
+                               words, percent))
+        shared = shared_keys(unsettled(buckets, checked[-1], at))
+        if shared.isEmpty():
+            break
+    compared = reduce(DataFrame.union, checked)
+    groups = written(connected(compared.filter("linked")), "groups")
+    others = written(across(compared, marks, groups, percent), "others")
+    rest = confirm(docs, classes, left_over(shared, marks, groups, percent), words, percent)
+    links = reduce(DataFrame.union, (t.select("a", "b") for t in (compared.filter("linked"), others, rest.filter("linked"))))
     groups = written(connected(links), "groups")
     found = (classes.select("digest", "node").join(groups, "node", "left")
              .select(F.col("digest").alias("_digest"), F.coalesce("component", "node").alias("component")))
@@ -243,38 +271,68 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     return once.union(rows.filter("times > 1 and any").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
-def across(buckets: DataFrame, marks: DataFrame, checked: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, linked) of one bucket that the hubs' links leave in different components.
+def in_groups(members: DataFrame, groups: DataFrame, *names: str) -> DataFrame:
+    """Add ``{name}_group``, the component of each named column; a class without links is its own."""
+    for name in names:
+        of = groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+        members = members.join(of, name, "left").withColumn(f"{name}_group", F.coalesce(f"{name}_group", name))
+    return members
+
+
+def sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``members`` twice, with columns of different names, to be paired."""
+    return tuple(members.select(*[F.col(c).alias(f"{c}_{x}") for c in members.columns]) for x in "ab")
+
+
+def across(compared: DataFrame, marks: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of one hub that the hubs' links leave in different components.
+
+    Members are compared by how they differ from their hub h:
+    |a & b| = |h| - |h - a| - |h - b| + |(h - a) & (h - b)| + |(a - h) & (b - h)|.
+    """
+    members = in_groups(compared.filter("missing is not null").select(F.col("a").alias("node"), F.col("b").alias("hub"),
+                                                                      "missing", "extra"), groups, "node", "hub")
+    members = members.withColumn("apart", F.col("node_group") != F.col("hub_group"))
+    open_hubs = members.filter("apart").select("hub").distinct()
+    members = written(members.join(open_hubs, "hub").join(marks, "node").select(
+        "hub", "node", F.col("node_group").alias("group"), "apart", F.col("n_shingles").alias("n"),
+        F.size("missing").alias("less"), F.size("extra").alias("more"), "missing", "extra", "signature"), "members")
+    return linked_members(members, percent)
+
+
+def linked_members(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of different groups among ``members`` of the same hub.
 
-    Members similar to their hub h are compared by how they differ from it:
-    |a & b| = |h| - |h - a| - |h - b| + |(h - a) & (h - b)| + |(a - h) & (b - h)|,
-    so only links come out. Pairs with a member unlike the hub come out
-    unlinked, to be confirmed, where signatures and sizes allow a link.
+    What one member alone has over the hub is in no intersection. Without it, the counts of what
+    two members may have in common rule out nearly all pairs before their sets are looked at.
     """
-    groups = written(connected(checked.filter("linked")), "groups")
-    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
-    members = (buckets.join(group_of("node"), "node", "left").join(group_of("hub"), "hub", "left")
-               .withColumns({f"{c}_group": F.coalesce(f"{c}_group", c) for c in ("node", "hub")}))
-    open_keys = members.filter("node_group <> hub_group").select("key").distinct()
-    differ = checked.select(F.col("a").alias("node"), F.col("b").alias("hub"), "missing", "extra")
-    members = written(
-        members.filter("node <> hub").join(open_keys, "key").join(marks, "node").join(differ, ["node", "hub"], "left")
-        .select("key", "node", F.col("node_group").alias("group"),
-                (F.col("node_group") != F.col("hub_group")).alias("apart"), F.col("n_shingles").alias("n"),
-                "missing", "extra", "signature"), "members")
-    a, b = (members.select("key", *[F.col(c).alias(f"{c}_{x}") for c in members.columns[1:]]) for x in "ab")
-    known = F.col("missing_a").isNotNull() & F.col("missing_b").isNotNull()
+    extras = members.select("hub", "node", F.explode("extra").alias("value"))
+    several = extras.groupBy("hub", "value").agg(F.count("*").alias("times")).filter("times > 1").drop("times")
+    extras = extras.join(several, ["hub", "value"]).groupBy("hub", "node").agg(F.collect_list("value").alias("extra"))
+    members = members.drop("extra").join(extras, ["hub", "node"], "left").withColumn(
+        "extra", F.coalesce("extra", F.array().cast("array<long>")))
+    members = written(members.withColumn("again", F.size("extra")), "counted")
+    a, b = sides(members)
     both = lambda c: F.size(F.array_intersect(f"{c}_a", f"{c}_b"))
     # |h| - |h - a| is also n_a - |a - h|.
-    exact = F.col("n_a") - F.size("extra_a") - F.size("missing_b") + both("missing") + both("extra")
+    exact = F.col("n_a") - F.col("more_a") - F.col("less_b") + both("missing") + both("extra")
     enough = lambda common: common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent
-    rest = lambda x: F.size(f"extra_{x}")
-    most = F.least(F.col("n_a") - rest("a"), F.col("n_b") - rest("b")) + F.least(rest("a"), rest("b"))
-    near = F.when(known, enough(most) & enough(exact)).otherwise(enough(F.least("n_a", "n_b")))
+    most = F.least(F.col("n_a") - F.col("more_a"), F.col("n_b") - F.col("more_b")) + F.least("again_a", "again_b")
     pair = (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
-    return (a.filter("apart_a").withColumnRenamed("key", "_key")
-            .join(b, (F.col("_key") == F.col("key")) & pair & (distance("signature_a", "signature_b") <= FARTHEST) & near)
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), known.alias("linked")).distinct())
+    return (a.filter("apart_a").join(b, (F.col("hub_a") == F.col("hub_b")) & pair & enough(most)
+                                     & (distance("signature_a", "signature_b") <= FARTHEST) & enough(exact))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
+def left_over(shared: DataFrame, marks: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components under one key whose signatures and sizes allow a link."""
+    a, b = sides(in_groups(shared.select("key", "node", "known"), groups, "node").join(marks, "node"))
+    small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
+    return (a.join(b, (F.col("key_a") == F.col("key_b")) & (F.col("node_a") < F.col("node_b"))
+                   & (F.col("known_a").bitwiseAND(F.col("known_b")) == 0)
+                   & (F.col("node_group_a") != F.col("node_group_b")) & (small * 100 >= large * percent)
+                   & (distance("signature_a", "signature_b") <= FARTHEST))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
 ship_by_value(__name__)

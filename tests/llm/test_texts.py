@@ -125,3 +125,18 @@ def test_empty_tables(spark):
     assert near_text.near_duplicates(none).count() == 0
     assert repeats.removal_report(none).count() == 0
     assert sketches.compare_edits(none).count() == 0
+
+
+def test_strangers_in_a_bucket_are_not_compared_in_pairs(spark, monkeypatch):
+    """Invented texts: 60 that share a core, and more near copies of another text with part of that core."""
+    r = random.Random(1)
+    word = lambda: "%08x" % r.getrandbits(32)
+    core, other = [word() for _ in range(40)], [word() for _ in range(30)]
+    rows = [(i, " ".join(core + [word() for _ in range(14)]), None, None) for i in range(60)]
+    rows += [(1000 + i, " ".join(core[:28] + other + [word()]), None, None) for i in range(180)]
+    compared, confirm = [], near_text.confirm
+    monkeypatch.setattr(near_text, "confirm", lambda docs, classes, pairs, *more: (
+        compared.append(pairs.count()), confirm(docs, classes, pairs, *more))[1])
+    got = near_text.near_duplicates(spark.createDataFrame(rows, DOCS), words=2).collect()
+    assert {r["component_id"] for r in got} == {*range(60), 1000}
+    assert sum(compared) < 3 * len(rows)
