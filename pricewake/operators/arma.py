@@ -29,7 +29,7 @@ from pricewake.functions import epoch_micros
 from pricewake.functions.shipping import ship_by_value
 from pricewake.operators.encode import attach_row
 from pricewake.operators.prefix import running_totals
-from pricewake.operators.study import event_probes, probe_abnormal_returns
+from pricewake.operators.study import place_times, returns_at, timed
 
 ship_by_value(__name__)
 
@@ -163,9 +163,10 @@ def abnormal_return_arma(events: DataFrame, bars: DataFrame, cfg: StudyConfig =
     """Per event: chosen order and ARMA abnormal return for each configured horizon."""
     hs = cfg.horizons
     fc = arma_forecasts(events, bars, cfg, hs)
-    prices = probe_abnormal_returns(bars, event_probes(events, hs), cfg).select(
-        F.col("probe_id").alias("event_id"), "p0", "ph")
-    d = events.select("event_id", "symbol", "event_ts").join(fc, "event_id", "left").join(prices, "event_id", "left")
+    ev = timed(events)
+    places, market = place_times(bars, ev, cfg)
+    prices = returns_at(places, market, hs, cfg).select("symbol", "us", "p0", "ph")
+    d = ev.join(fc, "event_id", "left").join(prices, ["symbol", "us"], "left")
 
     def ar(h: int):
         actual = F.ln(F.try_element_at(F.col("ph"), F.lit(h))) - F.ln(F.col("p0"))

@@ -1,9 +1,9 @@
 """Event-study curve, placebo pseudo-events and the real-versus-placebo test.
 
-All three reuse the probe machinery of :mod:`pricewake.operators.study`: a
-probe is (probe_id, symbol, t, horizons) and gets the market model fitted on
-the 60 days before t plus the prices h bars after t, so a curve point or a
-placebo draw costs a few ordinal lookups, never a scan of a window.
+All three place times among the bars as :mod:`pricewake.operators.study` does:
+a place has the market model fitted on the 60 days before it and the prices h
+bars after it, so a curve point or a placebo draw costs a few ordinal lookups,
+never a scan of a window. Events at the same place are counted, not repeated.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pricewake.functions import epoch_micros
 from pricewake.operators.encode import attach_row
 from pricewake.operators.prefix import running_totals
 from pricewake.operators.ranking import sorted_rank
-from pricewake.operators.study import car, probe_abnormal_returns
+from pricewake.operators.study import PLACE, car, place_times, returns_at, timed
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 # Offsets of the curve, in bars around the event.
 PRE_BARS = 6
 POST_BARS = 24
@@ -37,21 +38,19 @@ def event_study_curve(events: DataFrame, bars: DataFrame, cfg: StudyConfig = DEF
     k > 0: car_k at the event. k = 0: null. k < 0: car over |k| bars from a
     model refitted at t - |k| clock hours. se = population std / sqrt(max(n, 1)).
     """
-    after = events.select(F.concat(F.lit("after "), "event_id").alias("probe_id"), "symbol", F.col("event_ts").alias("t"),
-                          F.sequence(F.lit(1), F.lit(post)).alias("hs"), F.lit(False).alias("is_pre"))
-    before = events.select("event_id", "symbol", "event_ts", F.explode(F.sequence(F.lit(1), F.lit(pre))).alias("k")).select(
-        F.concat(F.col("k").cast("string"), F.lit(" before "), "event_id").alias("probe_id"), "symbol",
-        (F.col("event_ts") - F.make_dt_interval(F.lit(0), F.col("k"), F.lit(0), F.lit(0))).alias("t"),
-        F.array(F.col("k")).alias("hs"), F.lit(True).alias("is_pre"))
-    probes = after.unionByName(before)
-    pr = probe_abnormal_returns(bars, probes, cfg)
-    kinds = probes.select("probe_id", "hs", "is_pre")
-    vals = pr.join(kinds, "probe_id").select("is_pre", "p0", "m0", "ph", "mh", "alpha", "beta",
-                                             F.explode("hs").alias("h"))
-    vals = vals.select(F.when(F.col("is_pre"), -F.col("h")).otherwise(F.col("h")).alias("offset"),
-                       car(F.col("h")).alias("v"))
-    agg = vals.groupBy("offset").agg(F.count("v").alias("n"), F.avg("v").alias("mean"),
-                                     F.stddev_pop("v").alias("_sd"))
+    times = (timed(events).groupBy("symbol", "us").agg(F.count(F.lit(1)).alias("events"))
+             .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(pre))))
+             .withColumn("us", F.col("us") - F.col("k") * F.lit(MICROS_PER_HOUR)))
+    places, market = place_times(bars, times, cfg)
+    places = times.join(places, ["symbol", "us"]).groupBy("symbol", "k", *PLACE).agg(F.sum("events").alias("events"))
+    hs = F.when(F.col("k") == 0, F.sequence(F.lit(1), F.lit(post))).otherwise(F.array("k"))
+    vals = returns_at(places, market, range(1, max(pre, post) + 1), cfg).withColumn("h", F.explode(hs)).select(
+        F.when(F.col("k") > 0, -F.col("h")).otherwise(F.col("h")).alias("offset"), "events", car(F.col("h")).alias("v"))
+    agg = (vals.filter(F.col("v").isNotNull()).groupBy("offset")
+           .agg(F.sum("events").alias("n"), F.sum(F.col("v") * F.col("events")).alias("_s"),
+                F.sum(F.col("v") * F.col("v") * F.col("events")).alias("_ss"))
+           .withColumn("mean", F.col("_s") / F.col("n"))
+           .withColumn("_sd", F.sqrt(F.greatest(F.col("_ss") / F.col("n") - F.col("mean") * F.col("mean"), F.lit(0.0)))))
     spark = events.sparkSession
     grid = spark.range(-pre, post + 1).select(F.col("id").cast("int").alias("offset"))
     se = F.col("_sd") / F.sqrt(F.greatest(F.col("n"), F.lit(1)).cast("double"))
@@ -101,10 +100,10 @@ def placebo_events(bars: DataFrame, n: int = 200, seed: int = 0, cfg: StudyConfi
     draws = draws.filter(F.col("n_sym") > 0).select("draw", _draw(seed, "symbol", F.col("n_sym")).alias("sidx"))
     picked = draws.join(sym, "sidx").select("draw", "symbol", (_draw(seed, "bar", F.col("cnt")) + 1).alias("ord"))
     picked = picked.join(elig, ["symbol", "ord"]).select("draw", "symbol", "pt")
-    probes = picked.select(F.col("draw").cast("string").alias("probe_id"), "symbol", F.col("pt").alias("t"),
-                           F.array(F.lit(6)).alias("hs"))
-    pr = probe_abnormal_returns(bars, probes, cfg)
-    return (picked.join(pr.select(F.col("probe_id").cast("long").alias("draw"), car(6).alias("car_6")), "draw")
+    picked = picked.withColumn("us", epoch_micros(F.col("pt")))
+    places, market = place_times(bars, picked, cfg)
+    found = returns_at(places, market, [6], cfg).select("symbol", "us", car(6).alias("car_6"))
+    return (picked.join(found, ["symbol", "us"])
             .filter(F.col("car_6").isNotNull()).select("draw", "symbol", "pt", "car_6"))
 
 
