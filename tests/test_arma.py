@@ -70,3 +70,16 @@ def test_sliced_groups_give_the_same_forecasts(spark):
               for r in arma_forecasts(ev, b, DEFAULTS, (1, 6), events_per_group=3).collect()}
     assert whole == sliced and len(whole) == 40
     assert all(v[0] is not None for v in whole.values())
+
+
+def test_times_between_the_same_bars_are_fitted_once(monkeypatch):
+    import pandas as pd
+
+    from pricewake.operators import arma
+    fits, fit = [], arma.fit_arma
+    monkeypatch.setattr(arma, "fit_arma", lambda y, steps: (fits.append(len(y)), fit(y, steps))[1])
+    o = np.arange(100) * 60
+    rets = pd.DataFrame({"o": o, "prev_o": o - 60, "r": np.random.default_rng(1).normal(0, 0.01, 100)})
+    out = arma._fit_group(30, 20, 3000, 6)(("AAAA3", 0, 0), pd.DataFrame({"us": [5401, 5410, 5459, 5461]}), rets)
+    assert fits == [49, 49] and len(out) == 4
+    assert out["forecast"][0] == out["forecast"][2] != out["forecast"][3]
