@@ -82,31 +82,53 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def located(names: np.ndarray, flat: np.ndarray, size: int = 1 << 18) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each slice of ``flat``: which of its features are among the sorted ``names``, and where these stand there."""
+    for i in range(0, len(flat) if len(names) else 0, size):
+        part = flat[i:i + size]
+        at = np.minimum(np.searchsorted(names, part), len(names) - 1)
+        known = names[at] == part
+        yield slice(i, i + size), known, at[known]
+
+
 def telling(grades: np.ndarray, rows: np.ndarray, flat: np.ndarray, least_texts: int, least_chi2: float) -> np.ndarray:
     """Features whose texts' grades are spread unlike those of all texts (a chi-square test).
 
     A feature's chi-square cannot exceed a multiple of its texts, so small samples are asked for less.
     """
     least_chi2 = min(least_chi2, len(grades) / 6)
-    names, of, counts = np.unique(flat, return_inverse=True, return_counts=True)
+    # In order, a feature of enough texts equals the one so many places on.
+    ordered = np.sort(flat)
+    often = ordered[:max(0, len(flat) - least_texts + 1)] == ordered[least_texts - 1:]
+    often[1:] &= ordered[1:len(often)] != ordered[:max(0, len(often) - 1)]
+    names = ordered[:len(often)][often]
+    del ordered, often
     shares = np.bincount(grades) / len(grades)
-    chi2 = -counts.astype(float)
+    texts = np.zeros((len(shares), len(names)))
+    for part, known, at in located(names, flat):
+        of = grades[rows[part][known]]
+        for grade in np.flatnonzero(shares):
+            texts[grade] += np.bincount(at[of == grade], minlength=len(names))
+    counts = texts.sum(axis=0)
+    chi2 = -counts
     for grade in np.flatnonzero(shares):
-        chi2 += np.bincount(of, grades[rows] == grade, len(names)) ** 2 / (counts * shares[grade])
-    return names[(counts >= least_texts) & (chi2 >= least_chi2)]
+        chi2 += texts[grade] ** 2 / (counts * shares[grade])
+    return names[chi2 >= least_chi2]
 
 
-def fit(grades: np.ndarray, found: list[np.ndarray], least_texts: int = 5, least_chi2: float = 50, rounds: int = 300,
-        decay: float = 1e-5, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, their weights and the thresholds that fit the grades best (Adam, whole sample)."""
-    rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    flat = np.concatenate(found)
+def fit(grades: np.ndarray, sizes: np.ndarray, flat: np.ndarray, least_texts: int = 5, least_chi2: float = 50,
+        rounds: int = 300, decay: float = 1e-5, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, their weights and the thresholds that fit the grades best (Adam, whole sample).
+
+    ``flat`` holds the features of all texts, one text after the other, and ``sizes`` how many each has.
+    Nearly all of them teach nothing, so they are looked through in slices and only the telling ones are copied.
+    """
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     names = telling(grades, rows, flat, least_texts, least_chi2)
-    at = np.searchsorted(names, flat)
-    kept = (at < len(names)) & (names[np.minimum(at, len(names) - 1)] == flat) if len(names) else np.zeros(len(flat), bool)
-    rows, at = rows[kept], at[kept]
+    found = [(rows[part][known], at.astype(np.int32)) for part, known, at in located(names, flat)]
+    rows, at = (np.concatenate([f[i] for f in found] or [np.empty(0, np.int32)]).astype(np.int64) for i in (0, 1))
     # Words of nearly all texts count little, rare ones much, as in tf-idf.
-    scale = np.log(len(found) / np.maximum(np.bincount(at, minlength=len(names)), 1))
+    scale = np.log(len(sizes) / np.maximum(np.bincount(at, minlength=len(names)), 1))
     levels = int(grades.max())
     share = np.array([(grades > k).mean() for k in range(levels)]).clip(1e-3, 1 - 1e-3)
     # Parameters: a weight per feature, the first threshold, the logarithms of the gaps to the next ones.
@@ -116,12 +138,12 @@ def fit(grades: np.ndarray, found: list[np.ndarray], least_texts: int = 5, least
     for step in range(1, rounds + 1):
         weights, gaps = x[:len(names)], np.exp(x[len(names) + 1:])
         limits = np.concatenate([[-np.inf], x[len(names)] + np.concatenate([[0], np.cumsum(gaps)]), [np.inf]])
-        score = np.bincount(rows, (weights * scale)[at], len(found))
+        score = np.bincount(rows, (weights * scale)[at], len(sizes))
         upper, lower = sigmoid(limits[grades + 1] - score), sigmoid(limits[grades] - score)
         inside = np.maximum(upper - lower, 1e-9)
-        by_score = (1 - upper - lower) / len(found)
+        by_score = (1 - upper - lower) / len(sizes)
         by_limit = (np.bincount(grades, -upper * (1 - upper) / inside, levels + 1)[:levels]
-                    + np.bincount(grades, lower * (1 - lower) / inside, levels + 1)[1:]) / len(found)
+                    + np.bincount(grades, lower * (1 - lower) / inside, levels + 1)[1:]) / len(sizes)
         tails = np.cumsum(by_limit[::-1])[::-1]
         slope = np.concatenate([np.bincount(at, by_score[rows], len(names)) * scale + decay * weights, tails[:1], tails[1:] * gaps])
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
@@ -135,7 +157,9 @@ def fit_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grades.extend(batch["grade"])
         found.extend(np.frombuffer(f, np.uint64) for f in batch["features"])
     if grades and max(grades) > 0:
-        names, weights, limits = fit(np.array(grades, np.int64), found)
+        sizes, flat = np.array([len(f) for f in found]), np.concatenate(found)
+        found.clear()
+        names, weights, limits = fit(np.array(grades, np.int64), sizes, flat)
         if not len(names):
             return
         yield pd.DataFrame({"names": [names.tobytes()], "weights": [weights.tobytes()], "limits": [limits.tobytes()]})
