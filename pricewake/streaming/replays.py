@@ -4,11 +4,14 @@ Every hourly collection returns the filings of the last days once more. Per
 distinct filing the stream remembers when a copy last passed; copies collected
 within ``bound`` of it are held back. What is remembered expires by event time once
 the bound is over, so state holds only recent filings and no stored table is read.
+Filings are dealt into ``GROUPS`` groups by a hash of their content, as a call of the
+state function costs far more than a filing in it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import struct
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -20,6 +23,7 @@ from pricewake.functions.shipping import ship_by_value
 from pricewake.sources.sinks import read_if_there
 
 BOUND = dt.timedelta(days=2)
+GROUPS = 256
 FILING = ("ingest_seq", "collected_at", "document_url", "filed_at", "company", "subject")
 
 
@@ -29,20 +33,30 @@ def collected_time() -> Column:
 
 
 def held_back(bound: dt.timedelta, columns: Sequence[str]):
-    """The state function for the copies of one filing; the state is the time in microseconds at which one last passed."""
+    """The state function for a group of filings.
+
+    The state holds, for each filing, 32 bytes that tell its content and 8 with the microsecond at which a copy last passed.
+    """
     width = bound // dt.timedelta(microseconds=1)
+    entry = "<32sq"
 
     def passing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         rows = pd.concat(list(batches)).sort_values(["micros", "ingest_seq"])
-        last, kept = state.get[0] if state.exists else None, []
-        for at in rows["micros"]:
+        now = state.getCurrentWatermarkMs()
+        seen = dict(struct.iter_unpack(entry, state.get[0])) if state.exists else {}
+        kept = []
+        for copy, at in zip(rows["copy"], rows["micros"]):
+            last = seen.get(copy)
             kept.append(last is None or at - last > width)
-            last = int(at) if kept[-1] else last
-        state.update((last,))
-        state.setTimeoutTimestamp(max((last + width) // 1000, state.getCurrentWatermarkMs()) + 1)
+            if kept[-1]:
+                seen[copy] = at
+        # No later row can be within the bound of what passed longer before the watermark.
+        recent = {copy: last for copy, last in seen.items() if last + width >= now * 1000}
+        state.update((b"".join(struct.pack(entry, *e) for e in recent.items()),))
+        state.setTimeoutTimestamp(max((max(recent.values(), default=0) + width) // 1000, now) + 1)
         yield rows.loc[kept, list(columns)]
 
     return passing
@@ -55,12 +69,13 @@ def replay_free(stream: DataFrame, bound: dt.timedelta = BOUND, columns: Sequenc
     collected_at; rows without a valid one are not for this function.
     """
     content = sorted(c for c in stream.columns if c not in ("ingest_seq", "collected_at"))
-    rows = stream.select(*columns, collected_time().alias("at"), F.sha2(F.to_json(F.struct(*content)), 256).alias("copy"))
+    rows = stream.select(*columns, collected_time().alias("at"), F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("copy"))
     rows = rows.withColumn("micros", F.unix_micros("at")).filter("at is not null").withWatermark(
         "at", f"{int(bound.total_seconds())} seconds")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stream.select(*columns).schema)
-    return rows.groupBy("copy").applyInPandasWithState(
-        held_back(bound, columns), schema, "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64("copy"), F.lit(GROUPS)))
+    return rows.groupBy("_group").applyInPandasWithState(
+        held_back(bound, columns), schema, "seen binary", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def drain_replay_free(spark: SparkSession, landing: str, schema, folder: str, bound: dt.timedelta = BOUND,
